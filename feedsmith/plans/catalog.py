@@ -186,3 +186,79 @@ def approx_median_followers_by_age_group(spark: SparkSession, root: str, rank_er
 
 def approx_users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_users_joined_by_year(joined_posts(spark, root))
+
+
+# ------------------------------------------------------------ payload lines
+
+DEFAULT_NAMESPACE = "feeds"
+
+
+def explode_payload_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of every landed line holding a JSON array."""
+    from feedsmith.operators.records import explode_records
+    from feedsmith.sources.tables import read_landed_lines
+
+    lines = read_landed_lines(spark, root).select("file_path", "line_no", "topic", "line")
+    return explode_records(lines).select("file_path", "line_no", "element_no", "element", "ind")
+
+
+def parse_topic_records(spark: SparkSession, root: str, topic: str = "user") -> DataFrame:
+    """Records of one topic's landed lines parsed with its stream schema."""
+    from feedsmith.functions.payloads import topic_name
+    from feedsmith.operators.records import explode_records, parse_records
+    from feedsmith.schemas import STREAM_SCHEMAS
+    from feedsmith.sources.tables import read_landed_lines
+
+    lines = read_landed_lines(spark, root).where(topic_name("topic") == topic)
+    elements = explode_records(lines.select("file_path", "line_no", "topic", "line")).drop("topic")
+    return parse_records(elements, STREAM_SCHEMAS[topic])
+
+
+def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that yield no usable record, with the reason, written to
+    a side table and read back from it."""
+    from feedsmith.plans.batch import quarantine_lines
+    from feedsmith.session import work_dir
+    from feedsmith.sources.tables import read_landed_lines
+
+    side_table = work_dir(spark, "quarantine")
+    quarantine_lines(read_landed_lines(spark, root), side_table)
+    return spark.read.parquet(side_table).select("file_path", "line_no", "topic", "reason")
+
+
+def encode_rows_as_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned place row as a one-record JSON payload."""
+    from feedsmith.functions.payloads import encode_payload
+
+    geo = cleaning.clean_geo(read_geo(spark, root))
+    return geo.select("ind", encode_payload(*geo.columns).alias("payload"))
+
+
+def topic_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Each author row wrapped as the body of a topic endpoint request."""
+    from feedsmith.functions.payloads import record_array
+    from feedsmith.functions.payloads import topic_envelope as envelope
+
+    user = read_user(spark, root)
+    return user.select(
+        F.lit(f"{namespace}.user").alias("topic"), envelope(record_array(*user.columns)).alias("body")
+    )
+
+
+def stream_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, partition_key=None) -> DataFrame:
+    """Each author row wrapped as the body of a stream endpoint request, with
+    a stream name and a partition key (a fresh random UUID by default)."""
+    from feedsmith.functions.payloads import record_array
+    from feedsmith.functions.payloads import stream_envelope as envelope
+
+    user = read_user(spark, root)
+    key = F.uuid() if partition_key is None else partition_key
+    keyed = user.select(
+        F.lit(f"streaming-{namespace}-user").alias("stream_name"),
+        key.cast("string").alias("partition_key"),
+        record_array(*user.columns).alias("_payload"),
+    )
+    return keyed.select(
+        "stream_name", "partition_key",
+        envelope(F.col("stream_name"), F.col("_payload"), F.col("partition_key")).alias("body"),
+    )

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors and do not survive their loss."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if configured.startswith("file:") and not configured.startswith("file://"):
+            configured = configured[len("file:"):]
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

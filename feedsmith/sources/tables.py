@@ -36,3 +36,19 @@ def read_user(spark: SparkSession, root: str) -> DataFrame:
 def read_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw post, place and author tables of ``root``."""
     return read_pin(spark, root), read_geo(spark, root), read_user(spark, root)
+
+
+LANDED_LINE_TABLE = "landed_line"
+STREAM_RECORD_TABLE = "stream_record"
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the landed topic files: file_path, line_no, topic,
+    partition_id, line."""
+    return read_table(spark, root, LANDED_LINE_TABLE)
+
+
+def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records read from the three streams: stream_name, shard_id,
+    sequence_number, partition_key, approximate_arrival_timestamp, data."""
+    return read_table(spark, root, STREAM_RECORD_TABLE)
