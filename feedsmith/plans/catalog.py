@@ -262,3 +262,55 @@ def stream_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAM
         "stream_name", "partition_key",
         envelope(F.col("stream_name"), F.col("_payload"), F.col("partition_key")).alias("body"),
     )
+
+
+# ------------------------------------------------------------ emitter jobs
+
+def aligned_post_sample(spark: SparkSession, root: str, draws: int = 1000, seed: int = 42) -> DataFrame:
+    """Seeded sample with replacement of posts, aligned over the three
+    tables: rows per draw and source table."""
+    from feedsmith.operators.sampling import aligned_sample
+
+    pin, geo, user = read_sources(spark, root)
+    return aligned_sample(spark, pin, geo, user, draws, seed)
+
+
+def posts_at_offset(spark: SparkSession, root: str, offset: int = 1000, count: int = 1) -> DataFrame:
+    """Raw post rows at positions ``offset + 1`` to ``offset + count`` when
+    ordered by every column, index first (NULLs first)."""
+    from feedsmith.operators.positions import rows_at_offset
+
+    pin = read_pin(spark, root)
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in pin.columns]
+    return rows_at_offset(pin, order, offset, count).withColumn("position", F.col("position").cast("bigint"))
+
+
+def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE,
+                             draws: int | None = None, seed: int = 42) -> DataFrame:
+    """Export the three source tables as payload lines into a new landed
+    folder and read the lines back (topic folder name and line).  With
+    ``draws``, only the rows of an aligned sample of that many draws."""
+    from feedsmith.operators.sampling import draw_keys, sampled_rows
+    from feedsmith.plans.publish import publish_to_topics, read_published_lines
+    from feedsmith.session import work_dir
+
+    pin, geo, user = read_sources(spark, root)
+    tables = {"pin": pin, "geo": geo, "user": user}
+    if draws is not None:
+        chosen = draw_keys(spark, pin, draws, seed)
+        tables = {
+            "pin": sampled_rows(chosen, pin, "index"),
+            "geo": sampled_rows(chosen, geo, "ind"),
+            "user": sampled_rows(chosen, user, "ind"),
+        }
+    landed = work_dir(spark, "published")
+    publish_to_topics(tables, landed, namespace)
+    return read_published_lines(spark, landed)
+
+
+def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The three source tables as stream records, one per row."""
+    from feedsmith.plans.publish import publish_to_streams
+
+    pin, geo, user = read_sources(spark, root)
+    return publish_to_streams({"pin": pin, "geo": geo, "user": user}, namespace)
