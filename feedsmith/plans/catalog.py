@@ -314,3 +314,62 @@ def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = D
 
     pin, geo, user = read_sources(spark, root)
     return publish_to_streams({"pin": pin, "geo": geo, "user": user}, namespace)
+
+
+# --------------------------------------------------- reference SQL (DuckDB)
+# Reference SQL of the raw-table transforms above, over the source tables
+# registered as views under their names; the queries marked "joined" need
+# the cleaner and join expressions of
+# feedsmith.operators.joins.with_joined_posts in front.
+
+def _reference_sql():
+    from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
+
+    expanded = "replace(replace(raw, 'k', '000'), 'M', '000000')"
+    scaled = r"\s*([0-9]+(\.[0-9]+)?)([kM]?)\s*"
+    age = (
+        "CASE WHEN age BETWEEN 18 AND 24 THEN '18-24' WHEN age BETWEEN 25 AND 35 THEN '25-35'"
+        " WHEN age BETWEEN 36 AND 50 THEN '36-50' WHEN age >= 51 THEN '50+' ELSE 'NA' END"
+    )
+    return {
+        "dedup_raw_posts": "SELECT DISTINCT * FROM pin_post",
+        "null_sentinels": """
+SELECT "index",
+  CASE WHEN title = 'No Title Data Available' THEN NULL ELSE title END AS title,
+  CASE WHEN description IN ('Untitled', 'No description available Story format',
+    'No description available', 'Art.') THEN NULL ELSE description END AS description,
+  CASE WHEN poster_name = 'User Info Error' THEN NULL ELSE poster_name END AS poster_name,
+  CASE WHEN follower_count = 'User Info Error' THEN NULL ELSE follower_count END AS follower_count,
+  CASE WHEN tag_list = 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e' THEN NULL ELSE tag_list END AS tag_list,
+  CASE WHEN image_src = 'Image src error.' THEN NULL ELSE image_src END AS image_src
+FROM pin_post""",
+        "follower_count_to_int": f"""
+SELECT raw, CASE WHEN raw = 'User Info Error' THEN NULL ELSE {lenient_int_sql(expanded)} END AS follower_count
+FROM (SELECT DISTINCT follower_count AS raw FROM pin_post WHERE follower_count IS NOT NULL) AS t""",
+        "follower_count_scaled": f"""
+SELECT raw, CASE WHEN regexp_full_match(raw, '{scaled}')
+  THEN TRY_CAST(floor(CAST(regexp_extract(raw, '{scaled}', 1) AS DECIMAL(38, 10))
+    * CASE regexp_extract(raw, '{scaled}', 3) WHEN 'k' THEN 1000 WHEN 'M' THEN 1000000 ELSE 1 END) AS BIGINT)
+  END AS followers
+FROM (SELECT DISTINCT follower_count AS raw FROM pin_post WHERE follower_count IS NOT NULL) AS t""",
+        "strip_location_label": """
+SELECT DISTINCT save_location AS raw, replace(save_location, 'Local save in', '') AS save_location
+FROM pin_post""",
+        "parse_event_timestamps": f"""
+SELECT raw, {local_time_sql('raw')} AS parsed, CAST(year({local_time_sql('raw')}) AS INTEGER) AS year
+FROM (SELECT "timestamp" AS raw FROM geo_point UNION SELECT date_joined FROM user_profile) AS t
+WHERE raw IS NOT NULL""",
+        "age_group_of_users": f"SELECT DISTINCT age, {age} AS age_group FROM user_profile",
+        # joined
+        "clean_pin": "SELECT * FROM clean_pin",
+        "clean_geo": "SELECT * FROM clean_geo",
+        "clean_user": "SELECT * FROM clean_user",
+        "join_posts": "SELECT * FROM joined",
+        "posts_in_year_range": """
+SELECT * FROM clean_geo
+WHERE "timestamp" >= TIMESTAMP '2018-01-01 00:00:00' AND "timestamp" < TIMESTAMP '2023-01-01 00:00:00'""",
+    }
+
+
+RAW_TABLE_SQL = _reference_sql()
+JOINED_SQL_NAMES = ("clean_pin", "clean_geo", "clean_user", "join_posts", "posts_in_year_range")
