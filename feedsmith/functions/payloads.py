@@ -54,11 +54,16 @@ def record_key(element: Column | str, topic: Column | str) -> Column:
     ).otherwise(F.from_json(e, "ind bigint").getField("ind"))
 
 
+# from_json options: zone-less times in records are UTC local date-times.
+DECODE_OPTIONS = {"timeZone": "UTC"}
+
+
 def parse_record(element: Column | str, schema: StructType) -> Column:
     """A record parsed with a declared schema.  A field that is missing,
     null or of another JSON type is NULL, the other fields are kept, and
-    unknown fields are ignored."""
-    return F.from_json(_col(element), schema)
+    unknown fields are ignored.  Times without a zone are read as UTC,
+    whatever the session time zone."""
+    return F.from_json(_col(element), schema, DECODE_OPTIONS)
 
 
 def encode_payload(*columns: Column | str) -> Column:

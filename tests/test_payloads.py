@@ -100,3 +100,15 @@ def test_catalog_envelopes_default_keys_distinct(spark, sf0001):
         assert b["StreamName"] == r.stream_name and b["PartitionKey"] == r.partition_key and len(b["Data"]) == 1
     fixed = catalog.stream_envelope(spark, sf0001, partition_key=F.lit("fixed")).select("partition_key").distinct().collect()
     assert [r[0] for r in fixed] == ["fixed"]
+
+
+def test_record_times_read_as_utc_in_any_session_zone(spark):
+    from feedsmith.schemas import GEO_STREAM_SCHEMA
+
+    df = lines(spark, [("geo", '[{"ind": 1, "timestamp": "2020-01-01T02:00:00"}, {"ind": 2, "timestamp": "2020-01-01 02:00:00"}]')])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = parse_records(explode_records(df), GEO_STREAM_SCHEMA).select(F.unix_timestamp("timestamp")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in got] == [1577844000, 1577844000]
