@@ -45,9 +45,19 @@ def to_utc_timestamp_of(column: Column | str, dtype) -> Column:
     return parse_local_timestamp(c)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, computed from its epoch
+    microseconds so that no session time zone takes part."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of a timestamp in UTC, whatever the session time zone."""
-    return F.year(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    return F.year(utc_date(ts))
 
 
 def year_start(year: int) -> datetime:

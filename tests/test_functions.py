@@ -109,3 +109,14 @@ def test_timestamp_reading_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row[0] == 1577844000
     assert row[1] == 2020
+
+
+def test_utc_year_at_year_boundary_in_other_zones(spark):
+    df = one_col(spark, ["2020-12-31T23:30:00", "2021-01-01T00:30:00", "1969-12-31T23:59:59"])
+    for zone in ("Asia/Tokyo", "America/Los_Angeles", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in df.select(utc_year(parse_local_timestamp("v"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == [2020, 2021, 1969]
