@@ -188,6 +188,18 @@ def approx_users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_users_joined_by_year(joined_posts(spark, root))
 
 
+def poster_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    return reports.poster_activity_span(joined_posts(spark, root))
+
+
+def monthly_posts_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_posts_by_country(joined_posts(spark, root))
+
+
+def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_share_by_country(joined_posts(spark, root))
+
+
 # ------------------------------------------------------------ payload lines
 
 DEFAULT_NAMESPACE = "feeds"

@@ -334,6 +334,63 @@ SELECT {_AGE_GROUP_SQL} AS age_group, CAST(year(date_joined) AS INTEGER) AS post
 FROM {_USERS_SQL} WHERE year(date_joined) BETWEEN 2015 AND 2020 GROUP BY 1, 2 ORDER BY 1, 2"""
 
 
+# ------------------------------------------------------- activity and share
+
+def poster_activity_span(joined: DataFrame) -> DataFrame:
+    """Per poster name (NULL is a poster): joined posts, first and last post
+    time, distinct countries posted from and the highest follower count.
+    Finds dormant accounts and bursts; a poster with a third of all rows
+    costs one partial row per task thanks to map-side aggregation."""
+    return joined.groupBy("poster_name").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.min("timestamp").alias("first_post"),
+        F.max("timestamp").alias("last_post"),
+        F.count_distinct("country").alias("countries"),
+        F.max("follower_count").alias("follower_count"),
+    )
+
+
+POSTER_ACTIVITY_SPAN_SQL = """
+SELECT poster_name, COUNT(*) AS posts, MIN("timestamp") AS first_post, MAX("timestamp") AS last_post,
+  COUNT(DISTINCT country) AS countries, MAX(follower_count) AS follower_count
+FROM joined GROUP BY poster_name"""
+
+
+def monthly_posts_by_country(joined: DataFrame) -> DataFrame:
+    """Joined posts per country and calendar month (UTC, as the month's
+    first day); posts without a valid time are left out."""
+    from feedsmith.functions.times import utc_date
+
+    dated = joined.where(F.col("timestamp").isNotNull())
+    return dated.groupBy("country", F.trunc(utc_date("timestamp"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+
+
+MONTHLY_POSTS_BY_COUNTRY_SQL = """
+SELECT country, CAST(date_trunc('month', "timestamp") AS DATE) AS month, COUNT(*) AS posts
+FROM joined WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+
+
+def category_share_by_country(joined: DataFrame) -> DataFrame:
+    """Each non-NULL category's share of its country's posts that have a
+    category.  The share is computed over the small per-country counts, so
+    the window never sees raw rows."""
+    from pyspark.sql import Window
+
+    counts = joined.where(F.col("category").isNotNull()).groupBy("country", "category").agg(
+        F.count(F.lit(1)).alias("category_count")
+    )
+    total = F.sum("category_count").over(Window.partitionBy("country"))
+    return counts.withColumn("share", F.col("category_count") / total)
+
+
+CATEGORY_SHARE_BY_COUNTRY_SQL = """
+SELECT country, category, COUNT(*) AS category_count,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY country) AS share
+FROM joined WHERE category IS NOT NULL GROUP BY country, category"""
+
+
 # The nine statements of the daily batch report, by result name.
 DAILY_REPORTS = {
     "top_category_per_country": top_category_by_country,

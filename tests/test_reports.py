@@ -159,6 +159,9 @@ REPORT_SQL = {
     "median_followers_per_user_by_age_group": reports.MEDIAN_FOLLOWERS_PER_USER_BY_AGE_GROUP_SQL,
     "median_followers_per_user_by_join_year": reports.MEDIAN_FOLLOWERS_PER_USER_BY_JOIN_YEAR_SQL,
     "median_followers_per_user_by_age_and_year": reports.MEDIAN_FOLLOWERS_PER_USER_BY_AGE_AND_YEAR_SQL,
+    "poster_activity_span": reports.POSTER_ACTIVITY_SPAN_SQL,
+    "monthly_posts_by_country": reports.MONTHLY_POSTS_BY_COUNTRY_SQL,
+    "category_share_by_country": reports.CATEGORY_SHARE_BY_COUNTRY_SQL,
 }
 
 
