@@ -14,13 +14,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def exact_dedup(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def record_fingerprint(fields: Sequence[str]) -> Column:
+    """SHA-256 of a record's fields, NULLs and field boundaries included, as
+    32 bytes: a compact state key for very wide records."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}), 256))
+
+
+def exact_dedup(rows: DataFrame, fields: Sequence[str], fingerprint: bool = False) -> DataFrame:
     """One row per distinct combination of ``fields`` (NULLs equal) over the
-    whole stream; the first arrival is kept."""
-    return rows.dropDuplicates(list(fields))
+    whole stream; the first arrival is kept.
+
+    With ``fingerprint=True`` the state holds a 32-byte SHA-256 of each
+    record instead of the record itself; for posts with long descriptions
+    that cuts the state by orders of magnitude, at the price of treating
+    two records with the same SHA-256 as equal."""
+    if not fingerprint:
+        return rows.dropDuplicates(list(fields))
+    return rows.withColumn("_fingerprint", record_fingerprint(fields)).dropDuplicates(["_fingerprint"]).drop(
+        "_fingerprint"
+    )
 
 
 def bounded_dedup(rows: DataFrame, fields: Sequence[str], arrival: str = "approximate_arrival_timestamp",

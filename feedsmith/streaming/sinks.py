@@ -34,12 +34,14 @@ def table_name(namespace: str, topic: str) -> str:
     return f"{namespace}_{topic}_table"
 
 
-def clean_topic_stream(records: DataFrame, topic: str, schema: StructType | None = None) -> DataFrame:
-    """Decoded, deduplicated and cleaned rows of one topic."""
+def clean_topic_stream(records: DataFrame, topic: str, schema: StructType | None = None,
+                       fingerprint: bool = False) -> DataFrame:
+    """Decoded, deduplicated and cleaned rows of one topic; see
+    :func:`feedsmith.streaming.dedup.exact_dedup` for ``fingerprint``."""
     schema = schema or STREAM_SCHEMAS[topic]
     fields = [f.name for f in schema.fields]
     decoded = decode_records(records, topic, schema, keep=()).select(*fields)
-    return CLEANING[topic](exact_dedup(decoded, fields))
+    return CLEANING[topic](exact_dedup(decoded, fields, fingerprint))
 
 
 def _start(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, available_now: bool,
@@ -60,14 +62,14 @@ def _start(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, avail
 
 def start_topic_tables(records: DataFrame, namespace: str, table_root: str, checkpoint_root: str,
                        fmt: str = "parquet", available_now: bool = False, processing_time: str | None = None,
-                       topics=TOPICS) -> dict[str, StreamingQuery]:
+                       topics=TOPICS, fingerprint: bool = False) -> dict[str, StreamingQuery]:
     """Start one append query per topic over the streaming ``records`` and
     return ``{topic: handle}``.  ``available_now`` processes what is there in
     one or more micro-batches and stops (a scheduled catch-up run)."""
     handles = {}
     for topic in topics:
         handles[topic] = _start(
-            clean_topic_stream(records, topic),
+            clean_topic_stream(records, topic, fingerprint=fingerprint),
             table_name(namespace, topic),
             f"{table_root.rstrip('/')}/{topic}",
             f"{checkpoint_root.rstrip('/')}/{topic}",

@@ -153,3 +153,15 @@ def test_sink_gains_a_column(spark, tmp_path):
     sinks.append_decoded(feed.stream(), "pin", grown, path, ckpt, "ns_pin_growth").awaitTermination()
     got = {r["index"]: r["board_id"] for r in sinks.read_sink(spark, path).collect()}
     assert got == {1: None, 2: None, 3: 6, 4: None}
+
+
+def test_fingerprint_dedup_equals_exact(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "in"))
+    feed.add([feed.record("geo", geo_payload(1)), feed.record("geo", geo_payload(1)), feed.record("geo", "[{}]"),
+              feed.record("geo", "[{}]"), feed.record("geo", geo_payload(2, None))])
+    feed.add([feed.record("geo", geo_payload(2, None)), feed.record("geo", geo_payload(2, "")), feed.record("geo", geo_payload(3))])
+    stream = decode_records(feed.stream(), "geo", keep=()).select(*GEO)
+    out = run(exact_dedup(stream, GEO, fingerprint=True), str(tmp_path / "o"), str(tmp_path / "c"))
+    batch = decode_records(spark.read.parquet(feed.folder), "geo", keep=()).select(*GEO).distinct()
+    assert out.count() == 5
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
