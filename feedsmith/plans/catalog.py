@@ -276,7 +276,7 @@ def stream_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAM
     )
 
 
-# ------------------------------------------------------------ emitter jobs
+# ------------------------------------------------------------- export jobs
 
 def aligned_post_sample(spark: SparkSession, root: str, draws: int = 1000, seed: int = 42) -> DataFrame:
     """Seeded sample with replacement of posts, aligned over the three
