@@ -48,9 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors and do not survive their loss."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:") and not configured.startswith("file://"):
-            configured = configured[len("file:"):]
-        return configured.rstrip("/")
+        return _local_form(configured).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="feedsmith-")
@@ -58,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def _local_form(path: str) -> str:
+    """``file:/x`` and ``file:///x`` as the plain local path ``/x``; other
+    URIs unchanged."""
+    if path.startswith("file:///"):
+        return path[len("file://"):]
+    if path.startswith("file:/") and not path.startswith("file://"):
+        return path[len("file:"):]
+    return path
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path ``<checkpoint root>/<name>-<id>``."""
     root = checkpoint_root(spark)
