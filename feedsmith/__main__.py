@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--snapshot", required=True)
     batch.add_argument("--format", default="parquet")
     batch.add_argument("--reports", help="folder to store each report under its name")
+    batch.add_argument("--colocate", action="store_true", help="one shuffle per table, by post key")
 
     stages = sub.add_parser("stages", help="the batch job as load, clean and query stages")
     stages.add_argument("--landed", required=True)
@@ -70,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "batch":
         from feedsmith.plans.batch import run_batch_job
 
-        out = run_batch_job(spark, args.landed, args.snapshot, args.format)
+        out = run_batch_job(spark, args.landed, args.snapshot, args.format, colocate=args.colocate)
         for name, df in out.items():
             if name == "snapshot":
                 continue

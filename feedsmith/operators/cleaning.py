@@ -36,14 +36,16 @@ def null_pin_sentinels(df: DataFrame, sentinels=PIN_SENTINELS) -> DataFrame:
     return df.withColumns({c: null_sentinel(c, v) for c, v in sentinels.items()})
 
 
-def clean_pin_rows(df: DataFrame, sentinels=PIN_SENTINELS) -> DataFrame:
+def clean_pin_rows(df: DataFrame, sentinels=PIN_SENTINELS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Projection of the post cleaner: placeholders to NULL, follower counts
     to int, save label removed, ``index`` to ``ind`` int (NULL beyond the int
-    range); ``downloaded`` is dropped."""
+    range); ``downloaded`` is dropped.  Columns in ``carry`` pass through
+    unchanged in front."""
     def s(name: str):
         return null_sentinel(name, sentinels.get(name, ()))
 
     return df.select(
+        *carry,
         F.col("index").try_cast("int").alias("ind"),
         F.col("unique_id"),
         s("title").alias("title"),
@@ -58,10 +60,11 @@ def clean_pin_rows(df: DataFrame, sentinels=PIN_SENTINELS) -> DataFrame:
     )
 
 
-def clean_geo_rows(df: DataFrame) -> DataFrame:
+def clean_geo_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Projection of the place cleaner: ``[latitude, longitude]`` as
     ``coordinates`` and the post time as a UTC timestamp."""
     return df.select(
+        *carry,
         F.col("ind"),
         F.col("country"),
         F.array(F.col("latitude").cast("double"), F.col("longitude").cast("double")).alias("coordinates"),
@@ -69,11 +72,12 @@ def clean_geo_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_user_rows(df: DataFrame) -> DataFrame:
+def clean_user_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Projection of the author cleaner: first and last name joined by a
     space as ``user_name`` and the join date as a UTC timestamp (a date alone
     means midnight)."""
     return df.select(
+        *carry,
         F.col("ind"),
         full_name("first_name", "last_name").alias("user_name"),
         F.col("age").cast("int").alias("age"),

@@ -34,6 +34,45 @@ def join_posts(pin: DataFrame, geo: DataFrame, user: DataFrame) -> DataFrame:
     )
 
 
+def clean_and_join_colocated(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame,
+                             partitions: int | None = None) -> DataFrame:
+    """The cleaned, joined table with one shuffle per input instead of two.
+
+    Each raw table is hash-partitioned once by its post key (rows without a
+    key are dropped first: they cannot join); the whole-row dedup then finds
+    every copy of a row in its key's partition, and both joins find their
+    partners there too, so neither needs another exchange.  Result equals
+    cleaning each table and calling :func:`join_posts`.
+
+    Use it when post keys are known not to be hot (one post per key by
+    design): all rows of a key share one task, and the fixed partitioning
+    cannot be split by adaptive skew handling.  With unknown data keep the
+    default plan, whose dedup hashes whole rows."""
+    from feedsmith.operators.cleaning import clean_geo_rows, clean_pin_rows, clean_user_rows, dedup_rows
+
+    spark = pin_raw.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def keyed(df: DataFrame, key) -> DataFrame:
+        with_key = df.withColumn("_k", key.cast("bigint")).where(F.col("_k").isNotNull())
+        return dedup_rows(with_key.repartition(n, "_k"))
+
+    pin = keyed(pin_raw, F.col("index").try_cast("int"))
+    geo = keyed(geo_raw, F.col("ind"))
+    user = keyed(user_raw, F.col("ind"))
+    # The key column itself is carried through, so its partitioning is kept.
+    p = clean_pin_rows(pin, carry=("_k",))
+    g = clean_geo_rows(geo, carry=("_k",)).drop("ind")
+    u = clean_user_rows(user, carry=("_k",)).drop("ind")
+    joined = p.join(g, "_k", "inner").join(u, "_k", "inner")
+    return joined.select(
+        F.col("ind"),
+        "unique_id", "title", "description", "follower_count", "poster_name",
+        "tag_list", "is_image_or_video", "image_src", "save_location", "category",
+        "country", "coordinates", "timestamp", "user_name", "age", "date_joined",
+    )
+
+
 # Reference SQL (DuckDB dialect) of the joined table, a common table
 # expression over clean_pin, clean_geo and clean_user.
 JOIN_POSTS_SQL = """

@@ -104,3 +104,29 @@ def test_raw_transforms_against_reference_sql(spark, data_root, name, folder):
     got = getattr(catalog, name)(spark, root).collect()
     want = duck_over(root).execute(catalog.RAW_TABLE_SQL[name]).fetchall()
     assert as_bag(got) == as_bag(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_colocated_clean_and_join_equals_default(spark, data_root, folder):
+    import os
+
+    from feedsmith.operators.joins import clean_and_join_colocated
+    from feedsmith.sources.tables import read_sources
+
+    root = os.path.join(data_root, folder)
+    fast = clean_and_join_colocated(*read_sources(spark, root), partitions=5)
+    ref = catalog.joined_posts(spark, root)
+    assert fast.columns == ref.columns
+    assert fast.exceptAll(ref).count() == 0 and ref.exceptAll(fast).count() == 0
+
+
+def test_colocated_plan_shuffles_each_table_once(spark, sf0001):
+    from feedsmith.operators.joins import clean_and_join_colocated
+    from feedsmith.sources.tables import read_sources
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = clean_and_join_colocated(*read_sources(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange ") == 3
