@@ -112,3 +112,23 @@ def test_record_times_read_as_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[0] for r in got] == [1577844000, 1577844000]
+
+
+def test_stream_export_decodes_back_to_source_rows(spark, data_root):
+    import os
+
+    from feedsmith.plans.publish import publish_to_streams
+    from feedsmith.schemas import BATCH_SCHEMAS
+    from feedsmith.sources.tables import read_sources
+    from feedsmith.streaming.decode import decode_records
+
+    pin, geo, user = read_sources(spark, os.path.join(data_root, "odd"))
+    tables = {"pin": pin, "geo": geo, "user": user}
+    records = publish_to_streams(tables, "ns", partition_key=F.lit("k"))
+    assert records.columns == ["stream_name", "partition_key", "data"]
+    for topic, src in tables.items():
+        schema = BATCH_SCHEMAS[topic]
+        back = decode_records(records, topic, schema, keep=()).select(*[f.name for f in schema.fields])
+        want = src.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        assert back.count() == src.count()
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
