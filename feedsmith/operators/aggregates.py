@@ -21,37 +21,59 @@ def per_user_max(df: DataFrame, user_columns: Sequence[str], value: str) -> Data
     return df.groupBy(*user_columns).agg(F.max(value).alias(value))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str, bucket_bits: int = 16) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``, interpolated halfway
     between the two middle values for an even count, as a double; NULLs are
     ignored and a group without values gets NULL.
 
-    Computed from a value histogram rather than by holding every value of a
-    group in memory: (1) count rows per (group, value), a partial aggregate
-    whose shuffle carries one row per distinct value per task; (2) a running
-    count over each group's histogram, ordered by value, in a window whose
-    sort spills to disk when a group has very many distinct values; (3) pick
-    the value(s) holding the middle rank(s).  The groups never meet in one
-    task beyond their own histogram, and a group holding most of the rows
-    costs no more than its number of distinct values.
+    No group's values are ever held together in one task:
+
+    1. count rows per (group, value) - a partial aggregate, so a group with
+       a third of all rows costs one row per distinct value per task;
+    2. bucket the values by their high bits (``value >> bucket_bits``) and
+       total each (group, bucket) - at most one row per bucket;
+    3. turn the bucket totals into per-bucket starting ranks with a window
+       over each group's buckets, and rank values within their own bucket
+       with a window over (group, bucket) - for integer values that window
+       never sees more than ``2 ** bucket_bits`` rows;
+    4. pick the value(s) holding the middle rank(s).
+
+    Window sorts spill to disk; nothing is collected to the driver.
     """
     v = F.col(value)
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = F.when(v.isNotNull(), F.col("_rows")).otherwise(F.lit(0))
+    bucket_of = F.shiftright(F.floor(v).cast("bigint"), bucket_bits)
     hist = (
-        hist.withColumn("_counted", counted)
-        .withColumn("_upto", F.sum("_counted").over(running))
-        .withColumn("_total", F.sum("_counted").over(by_group))
+        df.groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_counted", F.when(v.isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
+        .withColumn("_bucket", bucket_of)
+    )
+    in_group = Window.partitionBy(*keys)
+    earlier = in_group.orderBy(F.asc_nulls_first("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = hist.groupBy(*keys, "_bucket").agg(F.sum("_counted").alias("_in_bucket")).select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys],
+        F.col("_bucket").alias("_g_bucket"),
+        F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_base"),
+        F.sum("_in_bucket").over(in_group).alias("_total"),
+    )
+    in_bucket = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(v.asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    ranked = hist.withColumn("_upto_in_bucket", F.sum("_counted").over(in_bucket))
+    same_group = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys] + [F.col("_bucket").eqNullSafe(F.col("_g_bucket"))]
+    cond = same_group[0]
+    for c in same_group[1:]:
+        cond = cond & c
+    placed = ranked.join(buckets, cond).withColumn("_upto", F.col("_base") + F.col("_upto_in_bucket"))
     lower_rank = F.floor((F.col("_total") + 1) / 2)
     upper_rank = F.floor(F.col("_total") / 2) + 1
 
     def holds(rank: Column) -> Column:
         return v.isNotNull() & (F.col("_upto") - F.col("_counted") < rank) & (rank <= F.col("_upto"))
 
-    picked = hist.groupBy(*keys).agg(
+    picked = placed.groupBy(*keys).agg(
         F.max(F.when(holds(lower_rank), v)).cast("double").alias("_lo"),
         F.max(F.when(holds(upper_rank), v)).cast("double").alias("_hi"),
     )

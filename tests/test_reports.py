@@ -62,17 +62,19 @@ def test_median_interpolates_and_ignores_nulls(spark):
     assert got == {"a": 1.5, "b": None, "c": 3.0, None: 4.0}
 
 
-def test_median_matches_brute_force(spark):
+@pytest.mark.parametrize("bits", [0, 2, 16])
+def test_median_matches_brute_force(spark, bits):
     import random
     import statistics
 
-    rnd = random.Random(7)
-    data = [(rnd.choice("abcd"), rnd.choice([None] + list(range(20)))) for _ in range(500)]
+    rnd = random.Random(7 + bits)
+    pool = [None, -70000, -5, 0, 3, 65535, 65536, 70000, 2**31 - 1] + list(range(20))
+    data = [(rnd.choice("abcd"), rnd.choice(pool)) for _ in range(500)] + [(None, 4), ("e", None)]
     df = spark.createDataFrame(data, "g string, v int")
-    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
-    for g in "abcd":
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m", bucket_bits=bits).collect()}
+    for g in ["a", "b", "c", "d", None, "e"]:
         vals = [v for k, v in data if k == g and v is not None]
-        assert got[g] == statistics.median(vals)
+        assert got[g] == (statistics.median(vals) if vals else None)
 
 
 def test_users_joined_counts_names_once(spark):
