@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsmith.functions import payloads
 from feedsmith.functions.counts import follower_count_scaled as _scaled
 from feedsmith.functions.counts import follower_count_to_int as _to_int
 from feedsmith.functions.groups import age_group
 from feedsmith.functions.text import strip_location_label as _strip
 from feedsmith.functions.times import in_years, parse_local_timestamp, utc_year
 from feedsmith.operators import cleaning, joins
+from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
+from feedsmith.operators.positions import rows_at_offset
+from feedsmith.operators.records import explode_records, parse_records
+from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import reports
-from feedsmith.schemas import POST_YEARS
-from feedsmith.sources.tables import read_geo, read_pin, read_sources, read_user
-
+from feedsmith.plans.batch import quarantine_lines
+from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
+from feedsmith.schemas import POST_YEARS, STREAM_SCHEMAS
+from feedsmith.session import work_dir
+from feedsmith.sources.tables import read_geo, read_landed_lines, read_pin, read_sources, read_user
 
 def joined_posts(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned, joined table of posts, places and authors (17 columns)."""
@@ -207,8 +214,6 @@ DEFAULT_NAMESPACE = "feeds"
 
 def explode_payload_records(spark: SparkSession, root: str) -> DataFrame:
     """One row per element of every landed line holding a JSON array."""
-    from feedsmith.operators.records import explode_records
-    from feedsmith.sources.tables import read_landed_lines
 
     lines = read_landed_lines(spark, root).select("file_path", "line_no", "topic", "line")
     return explode_records(lines).select("file_path", "line_no", "element_no", "element", "ind")
@@ -216,12 +221,8 @@ def explode_payload_records(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_topic_records(spark: SparkSession, root: str, topic: str = "user") -> DataFrame:
     """Records of one topic's landed lines parsed with its stream schema."""
-    from feedsmith.functions.payloads import topic_name
-    from feedsmith.operators.records import explode_records, parse_records
-    from feedsmith.schemas import STREAM_SCHEMAS
-    from feedsmith.sources.tables import read_landed_lines
 
-    lines = read_landed_lines(spark, root).where(topic_name("topic") == topic)
+    lines = read_landed_lines(spark, root).where(payloads.topic_name("topic") == topic)
     elements = explode_records(lines.select("file_path", "line_no", "topic", "line")).drop("topic")
     return parse_records(elements, STREAM_SCHEMAS[topic])
 
@@ -229,9 +230,6 @@ def parse_topic_records(spark: SparkSession, root: str, topic: str = "user") ->
 def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines that yield no usable record, with the reason, written to
     a side table and read back from it."""
-    from feedsmith.plans.batch import quarantine_lines
-    from feedsmith.session import work_dir
-    from feedsmith.sources.tables import read_landed_lines
 
     side_table = work_dir(spark, "quarantine")
     quarantine_lines(read_landed_lines(spark, root), side_table)
@@ -240,39 +238,35 @@ def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_rows_as_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned place row as a one-record JSON payload."""
-    from feedsmith.functions.payloads import encode_payload
 
     geo = cleaning.clean_geo(read_geo(spark, root))
-    return geo.select("ind", encode_payload(*geo.columns).alias("payload"))
+    return geo.select("ind", payloads.encode_payload(*geo.columns).alias("payload"))
 
 
 def topic_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Each author row wrapped as the body of a topic endpoint request."""
-    from feedsmith.functions.payloads import record_array
-    from feedsmith.functions.payloads import topic_envelope as envelope
 
     user = read_user(spark, root)
     return user.select(
-        F.lit(f"{namespace}.user").alias("topic"), envelope(record_array(*user.columns)).alias("body")
+        F.lit(f"{namespace}.user").alias("topic"),
+        payloads.topic_envelope(payloads.record_array(*user.columns)).alias("body"),
     )
 
 
 def stream_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, partition_key=None) -> DataFrame:
     """Each author row wrapped as the body of a stream endpoint request, with
     a stream name and a partition key (a fresh random UUID by default)."""
-    from feedsmith.functions.payloads import record_array
-    from feedsmith.functions.payloads import stream_envelope as envelope
 
     user = read_user(spark, root)
     key = F.uuid() if partition_key is None else partition_key
     keyed = user.select(
         F.lit(f"streaming-{namespace}-user").alias("stream_name"),
         key.cast("string").alias("partition_key"),
-        record_array(*user.columns).alias("_payload"),
+        payloads.record_array(*user.columns).alias("_payload"),
     )
     return keyed.select(
         "stream_name", "partition_key",
-        envelope(F.col("stream_name"), F.col("_payload"), F.col("partition_key")).alias("body"),
+        payloads.stream_envelope(F.col("stream_name"), F.col("_payload"), F.col("partition_key")).alias("body"),
     )
 
 
@@ -281,7 +275,6 @@ def stream_envelope(spark: SparkSession, root: str, namespace: str = DEFAULT_NAM
 def aligned_post_sample(spark: SparkSession, root: str, draws: int = 1000, seed: int = 42) -> DataFrame:
     """Seeded sample with replacement of posts, aligned over the three
     tables: rows per draw and source table."""
-    from feedsmith.operators.sampling import aligned_sample
 
     pin, geo, user = read_sources(spark, root)
     return aligned_sample(spark, pin, geo, user, draws, seed)
@@ -290,7 +283,6 @@ def aligned_post_sample(spark: SparkSession, root: str, draws: int = 1000, seed:
 def posts_at_offset(spark: SparkSession, root: str, offset: int = 1000, count: int = 1) -> DataFrame:
     """Raw post rows at positions ``offset + 1`` to ``offset + count`` when
     ordered by every column, index first (NULLs first)."""
-    from feedsmith.operators.positions import rows_at_offset
 
     pin = read_pin(spark, root)
     order = [F.col(f"`{c}`").asc_nulls_first() for c in pin.columns]
@@ -302,9 +294,6 @@ def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DE
     """Export the three source tables as payload lines into a new landed
     folder and read the lines back (topic folder name and line).  With
     ``draws``, only the rows of an aligned sample of that many draws."""
-    from feedsmith.operators.sampling import draw_keys, sampled_rows
-    from feedsmith.plans.publish import publish_to_topics, read_published_lines
-    from feedsmith.session import work_dir
 
     pin, geo, user = read_sources(spark, root)
     tables = {"pin": pin, "geo": geo, "user": user}
@@ -322,7 +311,6 @@ def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DE
 
 def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The three source tables as stream records, one per row."""
-    from feedsmith.plans.publish import publish_to_streams
 
     pin, geo, user = read_sources(spark, root)
     return publish_to_streams({"pin": pin, "geo": geo, "user": user}, namespace)
@@ -335,7 +323,6 @@ def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = D
 # feedsmith.operators.joins.with_joined_posts in front.
 
 def _reference_sql():
-    from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
 
     expanded = "replace(replace(raw, 'k', '000'), 'M', '000000')"
     scaled = r"\s*([0-9]+(\.[0-9]+)?)([kM]?)\s*"

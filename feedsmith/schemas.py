@@ -12,7 +12,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
-    LongType,
+
     StringType,
     StructField,
     StructType,
@@ -127,4 +127,3 @@ AGE_GROUP_FALLBACK = "NA"
 POST_YEARS = (2018, 2022)
 JOIN_YEARS = (2015, 2020)
 
-LONG = LongType()

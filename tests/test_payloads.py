@@ -1,7 +1,7 @@
 """Payload lines: splitting, parsing, validation, encoding and envelopes."""
 
 import json
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import functions as F
 

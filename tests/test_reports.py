@@ -5,7 +5,6 @@ import os
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedsmith.operators.aggregates import exact_median
 from feedsmith.operators.joins import with_joined_posts

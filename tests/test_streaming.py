@@ -10,7 +10,6 @@ import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedsmith.schemas import PIN_STREAM_SCHEMA
