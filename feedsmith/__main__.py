@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 def _session(confs: list[str]) -> SparkSession:
     builder = SparkSession.builder.appName("feedsmith")
     defaults = {
+        "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -59,6 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoints", required=True)
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     stream.add_argument("--fingerprint", action="store_true", help="SHA-256 dedup state keys")
+    stream.add_argument("--state-partitions", type=int, help="dedup state partitions, fixed at the first run")
 
     publish = sub.add_parser("publish", help="export source tables as landed payload lines")
     publish.add_argument("--tables-root", required=True)
@@ -92,7 +94,8 @@ def main(argv: list[str] | None = None) -> None:
         options = dict(item.partition("=")[::2] for item in args.option)
         records = open_stream(spark, args.source_format, args.source, options)
         handles = start_topic_tables(records, args.namespace, args.tables, args.checkpoints,
-                                     available_now=args.once, fingerprint=args.fingerprint)
+                                     available_now=args.once, fingerprint=args.fingerprint,
+                                     partitions=args.state_partitions)
         for handle in handles.values():
             handle.awaitTermination()
     elif args.command == "publish":

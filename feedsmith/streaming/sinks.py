@@ -16,6 +16,8 @@ Their files can gain columns between runs; read them with
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,35 @@ def clean_topic_stream(records: DataFrame, topic: str, schema: StructType | None
     return CLEANING[topic](exact_dedup(decoded, fields, fingerprint))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is first created and
+    keeps it on every restart.  Size it for the stream's state, not for the
+    session's batch jobs: the setting is changed only while queries start
+    (each query copies the session settings at start) and restored after."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _start(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+           processing_time: str | None, partitions: int | None = None) -> StreamingQuery:
+    with state_partitions(df.sparkSession, partitions):
+        return _start_now(df, name, path, checkpoint, fmt, available_now, processing_time)
+
+
+def _start_now(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, available_now: bool,
+               processing_time: str | None) -> StreamingQuery:
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
@@ -62,10 +91,13 @@ def _start(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, avail
 
 def start_topic_tables(records: DataFrame, namespace: str, table_root: str, checkpoint_root: str,
                        fmt: str = "parquet", available_now: bool = False, processing_time: str | None = None,
-                       topics=TOPICS, fingerprint: bool = False) -> dict[str, StreamingQuery]:
+                       topics=TOPICS, fingerprint: bool = False,
+                       partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start one append query per topic over the streaming ``records`` and
     return ``{topic: handle}``.  ``available_now`` processes what is there in
-    one or more micro-batches and stops (a scheduled catch-up run)."""
+    one or more micro-batches and stops (a scheduled catch-up run);
+    ``partitions`` sets the dedup state partitions (see
+    :func:`state_partitions`)."""
     handles = {}
     for topic in topics:
         handles[topic] = _start(
@@ -76,6 +108,7 @@ def start_topic_tables(records: DataFrame, namespace: str, table_root: str, chec
             fmt,
             available_now,
             processing_time,
+            partitions,
         )
     return handles
 
@@ -86,7 +119,7 @@ def _exists(path: str) -> bool:
 
 
 def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: str, name: str,
-                 fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                 fmt: str = "parquet", available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Rebuild one topic's table from the start of its stream into a fresh
     table.  Both the checkpoint and the table location must be new: a new
     checkpoint over an old file table would skip batch numbers the old
@@ -94,7 +127,7 @@ def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: st
     for path in (table_path, checkpoint):
         if _exists(path):
             raise ValueError(f"replay needs a new location, but {path} exists")
-    return _start(clean_topic_stream(records, topic), name, table_path, checkpoint, fmt, available_now, None)
+    return _start(clean_topic_stream(records, topic), name, table_path, checkpoint, fmt, available_now, None, partitions)
 
 
 def append_decoded(records: DataFrame, topic: str, schema: StructType, table_path: str, checkpoint: str,

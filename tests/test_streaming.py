@@ -164,3 +164,15 @@ def test_fingerprint_dedup_equals_exact(spark, tmp_path):
     batch = decode_records(spark.read.parquet(feed.folder), "geo", keep=()).select(*GEO).distinct()
     assert out.count() == 5
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_state_partitions_fixed_in_checkpoint_and_session_restored(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "in"))
+    feed.add(topic_records(feed, "geo", [(1, {}), (2, {})]))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tables, ckpts = str(tmp_path / "t"), str(tmp_path / "c")
+    for h in sinks.start_topic_tables(feed.stream(), "nsp", tables, ckpts, available_now=True, partitions=3).values():
+        h.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(os.listdir(os.path.join(ckpts, "geo", "state", "0"))) == ["0", "1", "2"] or \
+        len([d for d in os.listdir(os.path.join(ckpts, "geo", "state", "0")) if d.isdigit()]) == 3
