@@ -61,6 +61,8 @@ def test_strip_location_label(spark):
     df = one_col(spark, ["Local save in /data/art", "Local save in/data/misc", "local save in /x", "/data/misc", None])
     got = [r[0] for r in df.select(strip_location_label("v")).collect()]
     assert got == [" /data/art", "/data/misc", "local save in /x", "/data/misc", None]
+    trimmed = [r[0] for r in df.select(strip_location_label("v", trim=True)).collect()]
+    assert trimmed == ["/data/art", "/data/misc", "local save in /x", "/data/misc", None]
 
 
 def test_full_name_null_if_either_part_null(spark):
