@@ -48,3 +48,22 @@ def test_no_python_or_cartesian(spark, snapshot, name):
 def test_join_plan_has_no_python(spark, sf0001):
     plan = plan_of(catalog.joined_posts(spark, sf0001))
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+REPORTS = [
+    "approx_median_followers_by_age_group", "approx_users_joined_by_year", "category_counts_by_country",
+    "category_counts_by_year", "category_rank_by_country", "category_share_by_country", "country_of_top_poster",
+    "distinct_posters_by_country", "median_followers_by_age_and_year", "median_followers_by_age_group",
+    "median_followers_by_join_year", "median_followers_per_user_by_age_and_year",
+    "median_followers_per_user_by_age_group", "median_followers_per_user_by_join_year",
+    "monthly_posts_by_country", "poster_activity_span", "poster_followers_by_country",
+    "top_category_by_age_group", "top_category_by_country", "top_category_by_year",
+    "top_k_posters_by_followers", "top_poster_by_country", "users_joined_by_year",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_report_funnels_rows_into_one_partition(spark, snapshot, name):
+    plan = plan_of(getattr(reports, name)(snapshot))
+    assert "SinglePartition" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
