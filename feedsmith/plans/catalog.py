@@ -23,12 +23,19 @@ from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
 from feedsmith.operators.positions import rows_at_offset
 from feedsmith.operators.records import explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
-from feedsmith.plans import reports
+from feedsmith.plans import delivery, reports
 from feedsmith.plans.batch import quarantine_lines
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
 from feedsmith.schemas import POST_YEARS, STREAM_SCHEMAS
 from feedsmith.session import work_dir
-from feedsmith.sources.tables import read_geo, read_landed_lines, read_pin, read_sources, read_user
+from feedsmith.sources.tables import (
+    read_geo,
+    read_landed_lines,
+    read_pin,
+    read_sources,
+    read_stream_records,
+    read_user,
+)
 
 def joined_posts(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned, joined table of posts, places and authors (17 columns)."""
@@ -309,6 +316,12 @@ def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DE
     return read_published_lines(spark, landed)
 
 
+def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered, resent, NULL and invalid payloads per stream of the
+    recorded stream table."""
+    return delivery.stream_delivery_quality(read_stream_records(spark, root))
+
+
 def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The three source tables as stream records, one per row."""
 
