@@ -84,3 +84,63 @@ def split_malformed(lines: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     passed = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull())
     return passed, quarantined
+
+
+# Reference SQL (DuckDB) helpers: a field of a JSON element ``e`` read the way
+# Spark's JSON parser reads it for a declared type - a value of another JSON
+# type is NULL, and a string field takes any non-null value's JSON text.
+def json_int_sql(field: str, element: str = "e") -> str:
+    return (f"CASE WHEN json_type({element}, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string({element}, '$.{field}') AS INTEGER) END")
+
+
+def json_double_sql(field: str, element: str = "e") -> str:
+    return (f"CASE WHEN json_type({element}, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract_string({element}, '$.{field}') AS DOUBLE) END")
+
+
+def json_text_sql(field: str, element: str = "e") -> str:
+    return (f"CASE WHEN json_type({element}, '$.{field}') = 'VARCHAR' THEN json_extract_string({element}, '$.{field}') "
+            f"WHEN json_type({element}, '$.{field}') <> 'NULL' THEN CAST(json_extract({element}, '$.{field}') AS VARCHAR) END")
+
+
+def json_date_sql(field: str, element: str = "e") -> str:
+    text = f"json_extract_string({element}, '$.{field}')"
+    return (f"CASE WHEN json_type({element}, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ].*)?') "
+            f"THEN TRY_CAST(substr({text}, 1, 10) AS DATE) END")
+
+
+def _topic_fields_sql(schemas: Mapping[str, StructType] = BATCH_SCHEMAS) -> str:
+    whens = " ".join(
+        f"WHEN '{name}' THEN [{', '.join(repr(f.name) for f in s.fields)}]" for name, s in schemas.items()
+    )
+    return f"CASE regexp_extract(topic, '([^.]*)$', 1) {whens} END"
+
+
+QUARANTINE_SQL = f"""
+SELECT file_path, line_no, topic, reason FROM (
+  SELECT file_path, line_no, topic,
+    CASE WHEN line IS NULL THEN 'null'
+      WHEN NOT json_valid(line) THEN 'not_json'
+      WHEN json_type(line::JSON) <> 'ARRAY' THEN 'not_array'
+      WHEN json_array_length(line::JSON) = 0 THEN 'empty_array'
+      WHEN COALESCE(len(list_filter(json_extract(line::JSON, '$[*]'),
+        lambda x: json_type(x) = 'OBJECT' AND len(list_intersect(json_keys(x), {_topic_fields_sql()})) > 0)), 0) = 0
+        THEN 'empty_record'
+    END AS reason
+  FROM landed_line
+) AS t WHERE reason IS NOT NULL"""
+
+PARSE_USER_RECORDS_SQL = f"""
+SELECT file_path, line_no, element_no, {json_int_sql('ind')} AS ind, {json_text_sql('first_name')} AS first_name,
+  {json_text_sql('last_name')} AS last_name, {json_int_sql('age')} AS age, {json_date_sql('date_joined')} AS date_joined
+FROM (
+  SELECT file_path, line_no, unnest(es) AS e, unnest(range(1, len(es) + 1)) AS element_no
+  FROM (
+    SELECT file_path, line_no,
+      CASE WHEN json_valid(line) AND json_type(line::JSON) = 'ARRAY' THEN json_extract(line::JSON, '$[*]')
+        ELSE []::JSON[] END AS es
+    FROM landed_line WHERE regexp_extract(topic, '([^.]*)$', 1) = 'user'
+  ) AS lines
+) AS elements"""

@@ -21,7 +21,7 @@ from feedsmith.functions.times import in_years, parse_local_timestamp, utc_year
 from feedsmith.operators import cleaning, joins
 from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
 from feedsmith.operators.positions import rows_at_offset
-from feedsmith.operators.records import explode_records, parse_records
+from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL, explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import delivery, reports
 from feedsmith.plans.batch import quarantine_lines
@@ -384,4 +384,6 @@ WHERE "timestamp" >= TIMESTAMP '2018-01-01 00:00:00' AND "timestamp" < TIMESTAMP
 
 
 RAW_TABLE_SQL = _reference_sql()
+RAW_TABLE_SQL["quarantine_malformed_lines"] = QUARANTINE_SQL
+RAW_TABLE_SQL["parse_topic_records"] = PARSE_USER_RECORDS_SQL
 JOINED_SQL_NAMES = ("clean_pin", "clean_geo", "clean_user", "join_posts", "posts_in_year_range")

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedsmith.functions.payloads import encode_payload, record_array, stream_envelope, topic_envelope
@@ -132,3 +133,18 @@ def test_stream_export_decodes_back_to_source_rows(spark, data_root):
         want = src.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
         assert back.count() == src.count()
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+
+@pytest.mark.parametrize("name", ["quarantine_malformed_lines", "parse_topic_records"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_queries_against_reference_sql(spark, data_root, name, folder):
+    import os
+
+    from feedsmith.plans import catalog
+    from tests.conftest import as_bag, duck_over
+
+    root = os.path.join(data_root, folder)
+    got = getattr(catalog, name)(spark, root).collect()
+    want = duck_over(root).execute(catalog.RAW_TABLE_SQL[name]).fetchall()
+    assert as_bag(got) == as_bag(want)
