@@ -386,4 +386,12 @@ WHERE "timestamp" >= TIMESTAMP '2018-01-01 00:00:00' AND "timestamp" < TIMESTAMP
 RAW_TABLE_SQL = _reference_sql()
 RAW_TABLE_SQL["quarantine_malformed_lines"] = QUARANTINE_SQL
 RAW_TABLE_SQL["parse_topic_records"] = PARSE_USER_RECORDS_SQL
+_PIN_ORDER = ", ".join(f'"{c}" NULLS FIRST' for c in (
+    "index", "unique_id", "title", "description", "poster_name", "follower_count", "tag_list",
+    "is_image_or_video", "image_src", "downloaded", "save_location", "category",
+))
+RAW_TABLE_SQL["posts_at_offset"] = f"""
+SELECT * FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY {_PIN_ORDER}) AS BIGINT) AS position FROM pin_post
+) AS ordered WHERE position BETWEEN 1001 AND 1001"""
 JOINED_SQL_NAMES = ("clean_pin", "clean_geo", "clean_user", "join_posts", "posts_in_year_range")
