@@ -48,20 +48,21 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, alias: str, buc
         .withColumn("_counted", F.when(v.isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
         .withColumn("_bucket", bucket_of)
     )
+    # Within each (group, bucket): running count by value and the bucket total.
+    bucket = Window.partitionBy(*keys, "_bucket")
+    running = bucket.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("_upto_in_bucket", F.sum("_counted").over(running)).withColumn(
+        "_in_bucket", F.sum("_counted").over(bucket)
+    )
+    # Per group: where each bucket starts, and the group's total.
     in_group = Window.partitionBy(*keys)
     earlier = in_group.orderBy(F.asc_nulls_first("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = hist.groupBy(*keys, "_bucket").agg(F.sum("_counted").alias("_in_bucket")).select(
+    buckets = ranked.groupBy(*keys, "_bucket").agg(F.max("_in_bucket").alias("_in_bucket")).select(
         *[F.col(k).alias(f"_g_{k}") for k in keys],
         F.col("_bucket").alias("_g_bucket"),
         F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_base"),
         F.sum("_in_bucket").over(in_group).alias("_total"),
     )
-    in_bucket = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(v.asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = hist.withColumn("_upto_in_bucket", F.sum("_counted").over(in_bucket))
     same_group = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys] + [F.col("_bucket").eqNullSafe(F.col("_g_bucket"))]
     cond = same_group[0]
     for c in same_group[1:]:

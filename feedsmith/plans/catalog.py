@@ -26,7 +26,8 @@ from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import delivery, reports
 from feedsmith.plans.batch import quarantine_lines
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
-from feedsmith.schemas import POST_YEARS, STREAM_SCHEMAS
+from feedsmith.functions.sentinels import null_sentinel
+from feedsmith.schemas import PIN_SENTINELS, POST_YEARS, STREAM_SCHEMAS
 from feedsmith.session import work_dir
 from feedsmith.sources.tables import (
     read_geo,
@@ -60,7 +61,7 @@ def null_sentinels(spark: SparkSession, root: str) -> DataFrame:
 def follower_count_to_int(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct displayed follower count with the cleaner's integer."""
     raw = read_pin(spark, root).select(F.col("follower_count").alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    sentinel_free = F.when(F.col("raw") != "User Info Error", F.col("raw"))
+    sentinel_free = null_sentinel("raw", PIN_SENTINELS["follower_count"])
     return raw.select("raw", _to_int(sentinel_free).alias("follower_count"))
 
 
