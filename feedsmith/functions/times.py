@@ -55,6 +55,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC, whatever the session zone."""
+    micros_of_day = F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY))
+    return F.floor(micros_of_day / F.lit(3_600_000_000)).cast("int")
+
+
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of a timestamp in UTC, whatever the session time zone."""
     return F.year(utc_date(ts))

@@ -211,6 +211,10 @@ def monthly_posts_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_posts_by_country(joined_posts(spark, root))
 
 
+def posts_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.posts_by_hour_of_day(joined_posts(spark, root))
+
+
 def category_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_share_by_country(joined_posts(spark, root))
 

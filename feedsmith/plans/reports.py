@@ -372,6 +372,20 @@ SELECT country, CAST(date_trunc('month', "timestamp") AS DATE) AS month, COUNT(*
 FROM joined WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
 
 
+def posts_by_hour_of_day(joined: DataFrame) -> DataFrame:
+    """Joined posts per country and UTC hour of day (0-23), to see when each
+    market posts; posts without a valid time are left out."""
+    from feedsmith.functions.times import utc_hour
+
+    dated = joined.where(F.col("timestamp").isNotNull())
+    return dated.groupBy("country", utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("posts"))
+
+
+POSTS_BY_HOUR_OF_DAY_SQL = """
+SELECT country, CAST(hour("timestamp") AS INTEGER) AS hour, COUNT(*) AS posts
+FROM joined WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+
+
 def category_share_by_country(joined: DataFrame) -> DataFrame:
     """Each non-NULL category's share of its country's posts that have a
     category.  The share is computed over the small per-country counts, so

@@ -16,6 +16,7 @@ from feedsmith.functions import (
     strip_location_label,
     utc_year,
 )
+from feedsmith.functions.times import utc_hour
 
 
 def one_col(spark, values, dtype="string"):
@@ -122,3 +123,14 @@ def test_utc_year_at_year_boundary_in_other_zones(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == [2020, 2021, 1969]
+
+
+def test_utc_hour_in_other_zones(spark):
+    df = one_col(spark, ["2020-12-31T23:30:00", "1969-12-31T05:00:00", "2021-06-01"])
+    for zone in ("Asia/Kolkata", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in df.select(utc_hour(parse_local_timestamp("v"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == [23, 5, 0]

@@ -163,6 +163,7 @@ REPORT_SQL = {
     "poster_activity_span": reports.POSTER_ACTIVITY_SPAN_SQL,
     "monthly_posts_by_country": reports.MONTHLY_POSTS_BY_COUNTRY_SQL,
     "category_share_by_country": reports.CATEGORY_SHARE_BY_COUNTRY_SQL,
+    "posts_by_hour_of_day": reports.POSTS_BY_HOUR_OF_DAY_SQL,
 }
 
 
