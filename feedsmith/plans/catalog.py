@@ -312,9 +312,9 @@ def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DE
     if draws is not None:
         chosen = draw_keys(spark, pin, draws, seed)
         tables = {
-            "pin": sampled_rows(chosen, pin, "index"),
-            "geo": sampled_rows(chosen, geo, "ind"),
-            "user": sampled_rows(chosen, user, "ind"),
+            "pin": sampled_rows(chosen, pin, "index", draws),
+            "geo": sampled_rows(chosen, geo, "ind", draws),
+            "user": sampled_rows(chosen, user, "ind", draws),
         }
     landed = work_dir(spark, "published")
     publish_to_topics(tables, landed, namespace)

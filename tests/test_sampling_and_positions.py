@@ -62,10 +62,17 @@ def test_aligned_sample_laws(spark, sf0001):
     for r in a:
         by_draw.setdefault(r.draw, set()).add(r.ind)
     assert all(len(s) == 1 for s in by_draw.values())
-    pin_rows = Counter(r["index"] for r in pin.select("index").collect())
+    counts = {
+        "pin": Counter(r[0] for r in pin.select("index").collect()),
+        "geo": Counter(r[0] for r in geo.select("ind").collect()),
+        "user": Counter(r[0] for r in user.select("ind").collect()),
+    }
     for r in a:
-        if r.source == "pin":
-            assert r.rows == pin_rows[r.ind]
+        assert r.rows == counts[r.source][r.ind]
+    drawn = {r.draw: r.ind for r in a}
+    for source in ("geo", "user"):
+        present = {(r.draw) for r in a if r.source == source}
+        assert present == {d for d, k in drawn.items() if counts[source][k] > 0}
     assert {r.draw for r in a if r.source == "pin"} == set(range(300))
 
 
