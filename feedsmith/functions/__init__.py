@@ -5,7 +5,7 @@ from feedsmith.functions.counts import follower_count_scaled, follower_count_to_
 from feedsmith.functions.groups import age_group
 from feedsmith.functions.sentinels import null_sentinel
 from feedsmith.functions.text import full_name, strip_location_label
-from feedsmith.functions.times import in_years, parse_local_timestamp, utc_year
+from feedsmith.functions.times import in_years, parse_local_timestamp, utc_date, utc_hour, utc_year
 
 __all__ = [
     "age_group",
@@ -17,5 +17,7 @@ __all__ = [
     "null_sentinel",
     "parse_local_timestamp",
     "strip_location_label",
+    "utc_date",
+    "utc_hour",
     "utc_year",
 ]

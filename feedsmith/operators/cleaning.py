@@ -80,7 +80,7 @@ def clean_user_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         F.col("ind"),
         full_name("first_name", "last_name").alias("user_name"),
-        F.col("age").cast("int").alias("age"),
+        F.col("age").try_cast("int").alias("age"),
         to_utc_timestamp_of("date_joined", df.schema["date_joined"].dataType).alias("date_joined"),
     )
 

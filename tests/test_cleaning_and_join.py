@@ -130,3 +130,8 @@ def test_colocated_plan_shuffles_each_table_once(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange ") == 3
+
+
+def test_clean_user_age_out_of_int_range_is_null(spark):
+    user = spark.createDataFrame([(1, "a", "b", 2**40, "2016-01-01")], "ind bigint, first_name string, last_name string, age bigint, date_joined string")
+    assert clean_user(user).first().age is None
