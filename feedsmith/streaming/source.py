@@ -39,7 +39,7 @@ def as_records(df: DataFrame, stream_name: str | None = None, payload: str = "va
         F.col("partition").cast("string").alias("shard_id"),
         F.col("offset").cast("string").alias("sequence_number"),
         F.col("key").cast("string").alias("partition_key"),
-        F.col(arrival).cast("timestamp").alias("approximate_arrival_timestamp"),
+        F.col(arrival).try_cast("timestamp").alias("approximate_arrival_timestamp"),
         F.col(payload).cast("binary").alias("data"),
     )
 
