@@ -12,10 +12,15 @@ from feedsmith.operators.cleaning import (
     dedup_rows,
     null_pin_sentinels,
 )
-from feedsmith.operators.joins import join_posts
+from feedsmith.operators.joins import clean_and_join_colocated, join_posts
+from feedsmith.operators.positions import number_distinct_keys, rows_at_offset
 from feedsmith.operators.ranking import rank_in_group, top_k, top_per_group
+from feedsmith.operators.records import explode_records, line_problem, parse_records, split_malformed
+from feedsmith.operators.sampling import aligned_sample, draw_keys
 
 __all__ = [
+    "aligned_sample",
+    "clean_and_join_colocated",
     "clean_geo",
     "clean_geo_rows",
     "clean_pin",
@@ -24,11 +29,18 @@ __all__ = [
     "clean_user_rows",
     "count_non_null",
     "dedup_rows",
+    "draw_keys",
     "exact_median",
+    "explode_records",
     "join_posts",
+    "line_problem",
     "null_pin_sentinels",
+    "number_distinct_keys",
+    "parse_records",
     "per_user_max",
     "rank_in_group",
+    "rows_at_offset",
+    "split_malformed",
     "top_k",
     "top_per_group",
 ]
