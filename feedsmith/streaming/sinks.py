@@ -89,19 +89,22 @@ def _start_now(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, a
     return writer.toTable(name)
 
 
-def start_topic_tables(records: DataFrame, namespace: str, table_root: str, checkpoint_root: str,
+def start_topic_tables(records: DataFrame | dict[str, DataFrame], namespace: str, table_root: str, checkpoint_root: str,
                        fmt: str = "parquet", available_now: bool = False, processing_time: str | None = None,
                        topics=TOPICS, fingerprint: bool = False,
                        partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start one append query per topic over the streaming ``records`` and
-    return ``{topic: handle}``.  ``available_now`` processes what is there in
+    return ``{topic: handle}``.  ``records`` is one stream carrying every
+    topic, or ``{topic: stream}`` when each topic has its own stream (then
+    each query reads only its own).  ``available_now`` processes what is there in
     one or more micro-batches and stops (a scheduled catch-up run);
     ``partitions`` sets the dedup state partitions (see
     :func:`state_partitions`)."""
     handles = {}
     for topic in topics:
+        source = records[topic] if isinstance(records, dict) else records
         handles[topic] = _start(
-            clean_topic_stream(records, topic, fingerprint=fingerprint),
+            clean_topic_stream(source, topic, fingerprint=fingerprint),
             table_name(namespace, topic),
             f"{table_root.rstrip('/')}/{topic}",
             f"{checkpoint_root.rstrip('/')}/{topic}",

@@ -176,3 +176,15 @@ def test_state_partitions_fixed_in_checkpoint_and_session_restored(spark, tmp_pa
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(os.listdir(os.path.join(ckpts, "geo", "state", "0"))) == ["0", "1", "2"] or \
         len([d for d in os.listdir(os.path.join(ckpts, "geo", "state", "0")) if d.isdigit()]) == 3
+
+
+def test_one_stream_per_topic(spark, tmp_path):
+    feeds = {t: Feed(spark, str(tmp_path / f"in-{t}")) for t in ("pin", "geo", "user")}
+    for t, feed in feeds.items():
+        feed.add(topic_records(feed, t, [(1, {}), (1, {}), (2, {})]))
+    tables, ckpts = str(tmp_path / "t"), str(tmp_path / "c")
+    streams = {t: f.stream() for t, f in feeds.items()}
+    for h in sinks.start_topic_tables(streams, "nsd", tables, ckpts, available_now=True, partitions=2).values():
+        h.awaitTermination()
+    per_key = {(r.topic, r.ind): r.sink_rows for r in sinks.rows_per_key(spark, tables).collect()}
+    assert per_key == {(t, k): 1 for t in ("pin", "geo", "user") for k in (1, 2)}
