@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
 
     stream = sub.add_parser("stream", help="topic streams to cleaned tables")
     stream.add_argument("--source-format", required=True)
-    stream.add_argument("--source", help="path for file sources")
+    stream.add_argument("--source", help="path for file sources; {topic} in it gives one source per topic")
     stream.add_argument("--option", action="append", default=[], help="source option key=value")
     stream.add_argument("--namespace", required=True)
     stream.add_argument("--tables", required=True)
@@ -91,8 +91,13 @@ def main(argv: list[str] | None = None) -> None:
         from feedsmith.streaming.sinks import start_topic_tables
         from feedsmith.streaming.source import open_stream
 
+        from feedsmith.schemas import TOPICS
+
         options = dict(item.partition("=")[::2] for item in args.option)
-        records = open_stream(spark, args.source_format, args.source, options)
+        if args.source and "{topic}" in args.source:
+            records = {t: open_stream(spark, args.source_format, args.source.format(topic=t), options) for t in TOPICS}
+        else:
+            records = open_stream(spark, args.source_format, args.source, options)
         handles = start_topic_tables(records, args.namespace, args.tables, args.checkpoints,
                                      available_now=args.once, fingerprint=args.fingerprint,
                                      partitions=args.state_partitions)
