@@ -23,7 +23,7 @@ from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
 from feedsmith.operators.positions import rows_at_offset
 from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL, explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
-from feedsmith.plans import delivery, reports
+from feedsmith.plans import delivery, profile, reports
 from feedsmith.plans.batch import quarantine_lines
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
 from feedsmith.functions.sentinels import null_sentinel
@@ -321,6 +321,11 @@ def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DE
     return read_published_lines(spark, landed)
 
 
+def cleaning_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows touched by each cleaning rule, per source table."""
+    return profile.cleaning_profile(*read_sources(spark, root))
+
+
 def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
     """Redelivered, resent, NULL and invalid payloads per stream of the
     recorded stream table."""
