@@ -67,7 +67,7 @@ def clean_geo_rows(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *carry,
         F.col("ind"),
         F.col("country"),
-        F.array(F.col("latitude").cast("double"), F.col("longitude").cast("double")).alias("coordinates"),
+        F.array(F.col("latitude").try_cast("double"), F.col("longitude").try_cast("double")).alias("coordinates"),
         to_utc_timestamp_of("timestamp", df.schema["timestamp"].dataType).alias("timestamp"),
     )
 

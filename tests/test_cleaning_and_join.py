@@ -135,3 +135,9 @@ def test_colocated_plan_shuffles_each_table_once(spark, sf0001):
 def test_clean_user_age_out_of_int_range_is_null(spark):
     user = spark.createDataFrame([(1, "a", "b", 2**40, "2016-01-01")], "ind bigint, first_name string, last_name string, age bigint, date_joined string")
     assert clean_user(user).first().age is None
+
+
+def test_clean_geo_reads_text_coordinates_leniently(spark):
+    geo = spark.createDataFrame([(1, "2020-01-01", "n/a", "2.5", "X")],
+                                "ind bigint, timestamp string, latitude string, longitude string, country string")
+    assert clean_geo(geo).first().coordinates == [None, 2.5]
