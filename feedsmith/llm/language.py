@@ -126,7 +126,7 @@ class LanguageField:
         return out
 
 
-def train(texts: list[str], labels: list[str], steps: int = 40, sequences: int = 3000, seed: int = 0) -> LanguageField:
+def train(texts: list[str], labels: list[str], steps: int = 30, sequences: int = 2000, seed: int = 0) -> LanguageField:
     """A field fitted to labelled texts.
 
     The training sequences are spans of random texts, every language as often

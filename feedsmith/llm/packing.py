@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,63 @@ from feedsmith.llm.common import stored
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Documents tokenised at a time, and partitions whose leftovers are merged together.
-BATCH, MERGED = 64, 64
+BATCH, MERGED = 256, 64
+
+
+class WordTokens:
+    """Token ids of texts, looked up word by word.
+
+    For tokenizers that drop white space, and join neither what it separates
+    nor letters with the punctuation after them: a text's ids are then those
+    of its words.  Each different word is tokenised once."""
+
+    #: Words whose ids are kept for the next texts.
+    REMEMBERED = 800_000
+    PUNCTUATION = ".,;:!?%&$#*"
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _tokenised(self, words: list[str]) -> list[list[int]]:
+        parts = []
+        for word in words:
+            core = word.rstrip(self.PUNCTUATION)
+            parts.append((core, word[len(core) :]) if core[-1:].isalpha() else (word, ""))
+        different = list({x for pair in parts for x in pair})
+        ids = {x: e.ids for x, e in zip(different, self.tokenizer.encode_batch_fast(different, add_special_tokens=False))}
+        return [ids[core] + ids[rest] if rest else ids[core] for core, rest in parts]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        words = [x.split(" ") for x in texts]
+        every = [w for x in words for w in x]
+        new = list(set(every).difference(self.rows))
+        if len(self.rows) + len(new) > self.REMEMBERED:
+            self.forget()
+            new = list(set(every))
+        if new:
+            found = self._tokenised(new)
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            self.ids = np.concatenate([self.ids, *(np.array(x, "<u4") for x in found)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        row = np.fromiter(map(self.rows.__getitem__, every), np.int64, len(every))
+        first, count = self.ends[row], self.ends[row + 1] - self.ends[row]
+        stops = count.cumsum()
+        ids = self.ids[np.repeat(first - (stops - count), count) + np.arange(count.sum())]
+        return np.split(ids, stops[np.cumsum([len(x) for x in words])[:-1] - 1])
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One per process, so that tasks inherit the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordTokens(Tokenizer.from_file(tokenizer_file))
 
 
 class Packer:
@@ -87,7 +144,8 @@ def pack_documents(
     """Pieces of documents in sequences of at most ``size`` tokens.
 
     Each document's tokens end with ``separator``; ``tokenizer_file`` is a
-    file of the tokenizers library that every executor can read.  Columns:
+    file of the tokenizers library that every executor can read, for a
+    tokenizer that drops white space.  Columns:
     doc_id, start (tokens of the document before the piece), length, ids
     (little-endian unsigned 32-bit integers), doc_tokens, sequence_id, offset
     (tokens of the sequence before the piece).
@@ -99,16 +157,13 @@ def pack_documents(
     arrow = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}[t]) for n, t in columns] + [("unfinished", pa.bool_())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, packer, end = Tokenizer.from_file(tokenizer_file), Packer(size, n_open), np.array([separator], "<u4")
+        tokens, packer, end = word_tokens(tokenizer_file), Packer(size, n_open), np.array([separator], "<u4")
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in (batch.slice(i, BATCH) for i in range(0, batch.num_rows, BATCH)):
                 done, texts = [], [x or "" for x in part.column(1).to_pylist()]
-                for doc, found in zip(part.column(0).to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    for pieces in packer.add(doc, np.concatenate([np.array(found.ids, "<u4"), end])):
+                for doc, ids in zip(part.column(0).to_pylist(), tokens.encode(texts)):
+                    for pieces in packer.add(doc, np.concatenate([ids, end])):
                         done.append((number, pieces))
                         number += 1
                 if done:
