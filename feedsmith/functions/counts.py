@@ -59,13 +59,9 @@ def follower_count_scaled(text: Column | str) -> Column:
     number as a bigint: ``1.5k`` is 1500, ``2.4M`` 2400000, ``731`` 731.
     Anything else (``12K``, ``1,200``, ``3.4 k``, ``1e3``, empty) is NULL."""
     t = _col(text)
-    number = F.regexp_extract(t, _SCALED_TEXT, 1).try_cast("decimal(38,10)")
-    suffix = F.regexp_extract(t, _SCALED_TEXT, 3)
-    factor = (
-        F.when(suffix == "k", F.lit(1000))
-        .when(suffix == "M", F.lit(1000000))
-        .otherwise(F.lit(1))
-        .cast("decimal(38,10)")
-    )
-    scaled = F.try_multiply(number, factor)
-    return F.when(t.rlike(_SCALED_TEXT), F.floor(scaled).try_cast("bigint"))
+    number, suffix = F.regexp_extract(t, _SCALED_TEXT, 1), F.regexp_extract(t, _SCALED_TEXT, 3)
+    whole, fraction = F.substring_index(number, ".", 1), F.regexp_extract(number, r"\.([0-9]+)$", 1)
+    shift = F.when(suffix == "k", F.lit(3)).when(suffix == "M", F.lit(6)).otherwise(F.lit(0))
+    # Multiplying moves digits over the point; what stays behind it is cut.
+    digits = F.concat(whole, F.rpad(F.substring(fraction, F.lit(1), shift), shift, F.lit("0")))
+    return F.when(t.rlike(_SCALED_TEXT), digits.try_cast("bigint"))

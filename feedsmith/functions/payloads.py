@@ -12,7 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
+
+from feedsmith.functions.times import parse_local_timestamp
 
 # to_json options: keep NULL fields, ISO local date-time in UTC to the second.
 ENCODE_OPTIONS = {
@@ -33,10 +44,33 @@ def payload_text(data: Column | str) -> Column:
     return F.make_valid_utf8(_col(data).cast("string"))
 
 
+# from_json options: standard JSON only; zone-less times are UTC local date-times.
+DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    ``from_json`` stops after the first value it can read.  So the text is put
+    where something must follow it, as an array's only element and as a field
+    before another one: text left over, or brackets of its own, spoil one of
+    the two."""
+    t = _col(text)
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", DECODE_OPTIONS)) == 1
+    followed = F.from_json(F.concat(F.lit('{"value":'), t, F.lit(',"end":1}')), "value string, end int", DECODE_OPTIONS)
+    return F.coalesce(alone & (followed["end"] == 1), F.lit(False))
+
+
 def json_array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array as JSON texts; NULL when the text is not
-    a JSON array (invalid JSON and a bare object included)."""
-    return F.from_json(_col(text), "array<string>")
+    """The elements of a JSON array as JSON texts, strings with their quotes;
+    NULL when the text is not a JSON array (invalid JSON and a bare object
+    included)."""
+    t = _col(text)
+    elements = F.transform(
+        F.from_json(t, "array<variant>", DECODE_OPTIONS), lambda v: F.coalesce(F.to_json(v), F.lit("null"))
+    )
+    # An object that repeats a key has no variant form, but is JSON all the same.
+    return F.when(is_json(t), F.coalesce(elements, F.from_json(t, "array<string>", DECODE_OPTIONS)))
 
 
 def topic_name(topic: Column | str, separator: str = ".") -> Column:
@@ -50,12 +84,25 @@ def record_key(element: Column | str, topic: Column | str) -> Column:
     topic, ``ind`` otherwise; NULL when absent, null or not an integer."""
     e = _col(element)
     return F.when(
-        _col(topic) == "pin", F.from_json(e, "index bigint").getField("index")
-    ).otherwise(F.from_json(e, "ind bigint").getField("ind"))
+        _col(topic) == "pin", F.from_json(e, "index bigint", DECODE_OPTIONS).getField("index")
+    ).otherwise(F.from_json(e, "ind bigint", DECODE_OPTIONS).getField("ind"))
+
+
+_ZONED = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_DATED = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
 
 
-# from_json options: zone-less times in records are UTC local date-times.
-DECODE_OPTIONS = {"timeZone": "UTC"}
+def _typed(value: Column, dtype: DataType) -> Column:
+    """A JSON value as ``dtype``; NULL for a value of another JSON type."""
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, DoubleType):
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(dtype, TimestampType):
+        return F.coalesce(parse_local_timestamp(text), F.when(text.rlike(_ZONED), text.try_cast("timestamp")))
+    if isinstance(dtype, DateType):
+        return F.when(text.rlike(_DATED), F.substring(text, 1, 10).try_cast("date"))
+    return text
 
 
 def parse_record(element: Column | str, schema: StructType) -> Column:
@@ -63,7 +110,12 @@ def parse_record(element: Column | str, schema: StructType) -> Column:
     null or of another JSON type is NULL, the other fields are kept, and
     unknown fields are ignored.  Times without a zone are read as UTC,
     whatever the session time zone."""
-    return F.from_json(_col(element), schema, DECODE_OPTIONS)
+    checked = (StringType, DoubleType, TimestampType, DateType)
+    loose = StructType([StructField(f.name, VariantType() if isinstance(f.dataType, checked) else f.dataType) for f in schema.fields])
+    record = F.from_json(_col(element), loose, DECODE_OPTIONS)
+    return F.struct(*[
+        (_typed(record[f.name], f.dataType) if isinstance(f.dataType, checked) else record[f.name]).alias(f.name) for f in schema.fields
+    ])
 
 
 def encode_payload(*columns: Column | str) -> Column:

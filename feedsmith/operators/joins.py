@@ -18,8 +18,11 @@ def join_posts(pin: DataFrame, geo: DataFrame, user: DataFrame) -> DataFrame:
     when a side is measured to be small).  Both joins are on the same key, so
     the result of the first join keeps its hash partitioning and the second
     join shuffles only the author side.  NULL keys are filtered before the
-    shuffle (inferred ``isnotnull``), so they cannot pile up in one task; a
-    key repeated very often is split by AQE's skew-join handling.
+    shuffle (inferred ``isnotnull``), so they cannot pile up in one task.  A
+    key repeated very often is split over several tasks where
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on, as
+    :func:`feedsmith.session.build_session` sets it: Spark otherwise keeps
+    the partitioning for the second join rather than split it.
     """
     key = F.col("ind").cast("bigint")
     p = pin.withColumn("_k", key)

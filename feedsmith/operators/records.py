@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedsmith.functions.payloads import json_array_elements, parse_record, record_key, topic_name
+from feedsmith.functions.payloads import is_json, json_array_elements, parse_record, record_key, topic_name
 from feedsmith.schemas import BATCH_SCHEMAS
 
 REASON_NULL = "null"
@@ -64,7 +64,7 @@ def line_problem(lines: DataFrame, line: str = "line", topic: str = "topic",
     )
     reason = (
         F.when(text.isNull(), F.lit(REASON_NULL))
-        .when(F.try_parse_json(text).isNull(), F.lit(REASON_NOT_JSON))
+        .when(~is_json(text), F.lit(REASON_NOT_JSON))
         .when(elements.isNull(), F.lit(REASON_NOT_ARRAY))
         .when(F.size(elements) == 0, F.lit(REASON_EMPTY_ARRAY))
         .when(~F.coalesce(usable, F.lit(False)), F.lit(REASON_EMPTY_RECORD))
@@ -87,8 +87,8 @@ def split_malformed(lines: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
 
 
 # Reference SQL (DuckDB) helpers: a field of a JSON element ``e`` read the way
-# Spark's JSON parser reads it for a declared type - a value of another JSON
-# type is NULL, and a string field takes any non-null value's JSON text.
+# the decoder reads it for a declared type: a value of another JSON type is
+# NULL.
 def json_int_sql(field: str, element: str = "e") -> str:
     return (f"CASE WHEN json_type({element}, '$.{field}') IN ('BIGINT', 'UBIGINT') "
             f"THEN TRY_CAST(json_extract_string({element}, '$.{field}') AS INTEGER) END")
@@ -100,8 +100,7 @@ def json_double_sql(field: str, element: str = "e") -> str:
 
 
 def json_text_sql(field: str, element: str = "e") -> str:
-    return (f"CASE WHEN json_type({element}, '$.{field}') = 'VARCHAR' THEN json_extract_string({element}, '$.{field}') "
-            f"WHEN json_type({element}, '$.{field}') <> 'NULL' THEN CAST(json_extract({element}, '$.{field}') AS VARCHAR) END")
+    return (f"CASE WHEN json_type({element}, '$.{field}') = 'VARCHAR' THEN json_extract_string({element}, '$.{field}') END")
 
 
 def json_date_sql(field: str, element: str = "e") -> str:

@@ -123,9 +123,10 @@ WHERE r = 1"""
 
 def poster_followers_by_country(joined: DataFrame) -> DataFrame:
     """Highest follower count of every country and poster pair, sorted by
-    followers descending (NULL last)."""
+    followers descending (NULL last), then by both names, so that equal counts
+    can be sorted in several tasks."""
     best = joined.groupBy("country", "poster_name").agg(F.max("follower_count").alias("follower_count"))
-    return best.orderBy(F.desc_nulls_last("follower_count"))
+    return best.orderBy(F.desc_nulls_last("follower_count"), "country", "poster_name")
 
 
 POSTER_FOLLOWERS_BY_COUNTRY_SQL = """

@@ -15,7 +15,6 @@ Their files can gain columns between runs; read them with
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from feedsmith.operators.cleaning import clean_geo_rows, clean_pin_rows, clean_user_rows
 from feedsmith.schemas import STREAM_SCHEMAS, TOPICS
+from feedsmith.session import path_exists
 from feedsmith.streaming.decode import decode_records
 from feedsmith.streaming.dedup import exact_dedup
 
@@ -73,8 +73,20 @@ def _start(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, avail
         return _start_now(df, name, path, checkpoint, fmt, available_now, processing_time)
 
 
+def _add_columns(df: DataFrame, name: str) -> None:
+    """Give the named table, if there is one, the columns that ``df`` adds."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        return
+    known = {c.lower() for c in spark.table(name).columns}
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+
+
 def _start_now(df: DataFrame, name: str, path: str, checkpoint: str, fmt: str, available_now: bool,
                processing_time: str | None) -> StreamingQuery:
+    _add_columns(df, name)
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
@@ -116,11 +128,6 @@ def start_topic_tables(records: DataFrame | dict[str, DataFrame], namespace: str
     return handles
 
 
-def _exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.exists(local)
-
-
 def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: str, name: str,
                  fmt: str = "parquet", available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Rebuild one topic's table from the start of its stream into a fresh
@@ -128,7 +135,7 @@ def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: st
     checkpoint over an old file table would skip batch numbers the old
     table has already committed and silently lose rows."""
     for path in (table_path, checkpoint):
-        if _exists(path):
+        if path_exists(records.sparkSession, path):
             raise ValueError(f"replay needs a new location, but {path} exists")
     return _start(clean_topic_stream(records, topic), name, table_path, checkpoint, fmt, available_now, None, partitions)
 

@@ -6,10 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from feedsmith.functions.payloads import encode_payload, record_array, stream_envelope, topic_envelope
+from feedsmith.functions.payloads import (
+    encode_payload,
+    json_array_elements,
+    parse_record,
+    record_array,
+    stream_envelope,
+    topic_envelope,
+)
 from feedsmith.operators.cleaning import clean_geo
-from feedsmith.operators.records import explode_records, parse_records, split_malformed
-from feedsmith.schemas import USER_STREAM_SCHEMA
+from feedsmith.operators.records import explode_records, line_problem, parse_records, split_malformed
+from feedsmith.schemas import STREAM_SCHEMAS, USER_STREAM_SCHEMA
 
 LINES_DDL = "file_path string, line_no int, topic string, line string"
 
@@ -148,3 +155,29 @@ def test_line_queries_against_reference_sql(spark, data_root, name, folder):
     got = getattr(catalog, name)(spark, root).collect()
     want = duck_over(root).execute(catalog.RAW_TABLE_SQL[name]).fetchall()
     assert as_bag(got) == as_bag(want)
+
+
+def test_only_standard_json_of_the_declared_types_is_decoded(spark):
+    # Made-up lines with the faults that senders produce.
+    cases = {
+        '[{"ind": 1}]': ["{\"ind\":1}"],
+        '[{"ind": 1}][{"ind": 2}]': None,
+        '[{"ind": 1}]]': None,
+        "[{'ind': 1}]": None,
+        "NaN": None,
+        '["abc"]': ['"abc"'],
+        '["{\\"ind\\": 5}"]': ['"{\\"ind\\": 5}"'],
+        "[]": [],
+    }
+    lines = spark.createDataFrame([(k, "ns.geo") for k in cases], "line string, topic string")
+    got = {r.line: r.e for r in lines.select("line", json_array_elements("line").alias("e")).collect()}
+    assert got == cases
+    reasons = {r.line: r.reason for r in line_problem(lines).collect()}
+    assert reasons["[{'ind': 1}]"] == reasons["NaN"] == "not_json"
+    assert reasons['["{\\"ind\\": 5}"]'] == "empty_record" and reasons['[{"ind": 1}]'] is None
+    twice = spark.createDataFrame([('[{"ind":1,"ind":2}]', "ns.geo")], "line string, topic string")
+    assert line_problem(twice).first().reason is None
+
+    record = '{"ind": 3, "timestamp": "2020", "latitude": "NaN", "longitude": 2, "country": {"a": 1}}'
+    row = spark.createDataFrame([(record,)], "e string").select(parse_record("e", STREAM_SCHEMAS["geo"]).alias("r")).first().r
+    assert tuple(row) == (3, None, None, 2.0, None)

@@ -39,7 +39,7 @@ def test_rows_at_offset_distributed_path_equals_top_k(spark, sf0001):
     order = [F.col(f"`{c}`").asc_nulls_first() for c in pin.columns]
     for offset, count in ((0, 7), (100, 5), (pin.count() - 3, 10)):
         small = rows_at_offset(pin, order, offset, count).collect()
-        big = rows_at_offset(pin, order, offset, count, top_k_limit=0).orderBy("position").collect()
+        big = rows_at_offset(pin, order, offset, count).orderBy("position").collect()
         assert [tuple(r) for r in big] == [tuple(r) for r in small]
 
 
@@ -48,7 +48,7 @@ def test_rows_at_offset_hot_duplicate(spark):
     df = spark.createDataFrame(rows, "k int, v string")
     order = [F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()]
     want = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or 0), (r[1] is not None, r[1] or "")))
-    got = rows_at_offset(df, order, 2, 51, top_k_limit=0).orderBy("position").collect()
+    got = rows_at_offset(df, order, 2, 51).orderBy("position").collect()
     assert [(r.k, r.v) for r in got] == want[2:53]
     assert [r.position for r in got] == list(range(3, 54))
 

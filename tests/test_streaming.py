@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from feedsmith.schemas import PIN_STREAM_SCHEMA
 from feedsmith.streaming import sinks
 from feedsmith.streaming.decode import STREAM_RECORD_SCHEMA, decode_records
-from feedsmith.streaming.dedup import bounded_dedup, exact_dedup
+from feedsmith.streaming.dedup import exact_dedup, start_bounded_dedup
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 GEO = ["ind", "timestamp", "latitude", "longitude", "country"]
@@ -100,11 +100,13 @@ def test_bounded_dedup_window(spark, tmp_path):
     feed.add([feed.record("geo", geo_payload(1), 0), feed.record("geo", geo_payload(2), 0)])
     feed.add([feed.record("geo", geo_payload(1), 5)])          # within 10 minutes: dropped
     feed.add([feed.record("geo", geo_payload(9), 60)])         # moves the watermark on
-    feed.add([feed.record("geo", geo_payload(2), 120)])        # far apart: may pass
+    feed.add([feed.record("geo", geo_payload(2), 120)])        # far apart: passes
+    feed.add([feed.record("geo", geo_payload(5), 1)])          # hours late, never seen: kept
+    feed.add([feed.record("geo", geo_payload(1), -3)])         # late copy: dropped
     stream = decode_records(feed.stream(), "geo", keep=("approximate_arrival_timestamp",))
-    out = run(bounded_dedup(stream, GEO, delay="10 minutes").select(*GEO), str(tmp_path / "o"), str(tmp_path / "c"))
-    got = sorted(r.ind for r in out.collect())
-    assert got.count(1) == 1 and got.count(9) == 1 and 1 <= got.count(2) <= 2
+    start_bounded_dedup(stream, GEO, str(tmp_path / "o"), str(tmp_path / "c")).awaitTermination()
+    got = sorted(r.ind for r in spark.read.parquet(str(tmp_path / "o")).collect())
+    assert got == [1, 2, 2, 5, 9]
 
 
 def topic_records(feed, topic, items, minutes=0):
