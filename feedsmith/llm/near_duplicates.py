@@ -37,7 +37,9 @@ CLASS_RATIO = 1.4
 #: Up to this many blocks, texts must agree on two of them.
 PAIRED_BLOCKS = 12
 #: Rows on either side of one product.
-TILE = 256
+TILE = 2048
+#: Low bits of a key that tell its size class.
+CLASSES = 32
 #: Columns are a 64-bit hash; the product runs over this many stretches of them.
 STRETCHES = 4
 
@@ -65,6 +67,10 @@ def ngram_sets(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarra
     return h[new], np.bincount(text[new], minlength=len(sizes))
 
 
+def _of_class(size_class, keys: np.ndarray) -> np.ndarray:
+    return keys // np.uint64(CLASSES) * np.uint64(CLASSES) + np.asarray(size_class % CLASSES, np.uint64)
+
+
 class Blocks:
     """Blocks of columns on which texts of similar size are compared.
 
@@ -105,7 +111,7 @@ class Blocks:
             sums, t, block = np.add.reduceat(value[use], at), t[at], block[at]
             few = n[t] <= PAIRED_BLOCKS
             texts.append(t[~few])
-            keys.append(mixed(sums[~few] + mixed(block[~few] * np.uint64(1 << 20) + k[t[~few]].astype(np.uint64))))
+            keys.append(_of_class(k[t[~few]], mixed(sums[~few] + mixed(block[~few] * np.uint64(1 << 20) + k[t[~few]].astype(np.uint64)))))
             for i in np.flatnonzero(part & (n <= PAIRED_BLOCKS)):
                 low, high = np.searchsorted(t, [i, i + 1])
                 whole = np.zeros(n[i], np.uint64)
@@ -113,7 +119,7 @@ class Blocks:
                 whole = mixed(whole + mixed(np.arange(n[i], dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(k[i])))
                 a, b = np.triu_indices(n[i], 1)
                 texts.append(np.full(len(a), i))
-                keys.append(mixed(whole[a] + mixed(whole[b])))
+                keys.append(_of_class(k[i], mixed(whole[a] + mixed(whole[b]))))
         if not texts:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         return np.concatenate(texts), np.concatenate(keys)
@@ -263,11 +269,18 @@ def near_duplicate_groups(
     groups = connected_components(links)
     grouped = shared.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    undecided = stored(grouped.join(open_keys.select("key", "low"), "key").select("node", "component", "low").distinct(), "undecided")
-    clusters = connected_components(undecided.select(F.col("component").alias("a"), F.col("low").alias("b")))
+    # Clusters of blocks that share groups; texts meet within a size class only.
+    size_class = F.pmod("key", F.lit(CLASSES))
+    undecided = stored(
+        grouped.join(open_keys.select("key", "low"), "key").select(
+            "node", "component", F.xxhash64("component", size_class).alias("a"), F.xxhash64("low", size_class).alias("b")
+        ).distinct(),
+        "undecided",
+    )
+    clusters = connected_components(undecided.select("a", "b"))
     members = (
-        undecided.select("node", "component").distinct()
-        .join(clusters.select(F.col("node").alias("component"), F.col("component").alias("cluster")), "component")
+        undecided.select("node", "component", "a").distinct()
+        .join(clusters.select(F.col("node").alias("a"), F.col("component").alias("cluster")), "a").drop("a")
     )
     # Two texts alone have been compared already.
     several = members.groupBy("cluster").count().where("count > 2")
