@@ -106,7 +106,7 @@ def nearest_neighbours(
     replicas: int = 2,
     replica_ratio: float = 1.05,
     probes: int = 160,
-    probe_ratio: float = 2.0,
+    probe_ratio: float = 4.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
