@@ -23,20 +23,27 @@ from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
 from feedsmith.operators.positions import rows_at_offset
 from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL, explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
-from feedsmith.plans import delivery, profile, reports
+from feedsmith.plans import delivery, insights, profile, reports
 from feedsmith.plans.batch import quarantine_lines
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
 from feedsmith.functions.sentinels import null_sentinel
 from feedsmith.schemas import PIN_SENTINELS, POST_YEARS, STREAM_SCHEMAS
 from feedsmith.session import work_dir
+from feedsmith.sources.snapshot import read_snapshot, write_snapshot
 from feedsmith.sources.tables import (
+    STREAM_RECORD_TABLE,
     read_geo,
     read_landed_lines,
     read_pin,
     read_sources,
     read_stream_records,
+    read_tenant_records,
     read_user,
 )
+from feedsmith.sources.views import sql_over_view
+from feedsmith.streaming.decode import decode_records
+from feedsmith.streaming.sinks import keep_result
+from feedsmith.streaming.source import open_stream, publish_view, topic_records
 
 def joined_posts(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned, joined table of posts, places and authors (17 columns)."""
@@ -332,6 +339,56 @@ def stream_delivery_quality(spark: SparkSession, root: str) -> DataFrame:
     return delivery.stream_delivery_quality(read_stream_records(spark, root))
 
 
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stalls in the delivery of both namespaces' streams."""
+    return delivery.late_arrivals(read_stream_records(spark, root).unionByName(read_tenant_records(spark, root)))
+
+
+def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per post key in each cleaned feed, and what the join makes of them."""
+    pin, geo, user = read_sources(spark, root)
+    return insights.join_coverage(cleaning.clean_pin(pin), cleaning.clean_geo(geo), cleaning.clean_user(user))
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that share posts, with their lift over chance."""
+    return insights.related_tags(cleaning.clean_pin(read_pin(spark, root)))
+
+
+CATEGORY_REACH_SQL = """
+SELECT category, COUNT(*) AS posts, COUNT(DISTINCT poster_name) AS posters, COUNT(DISTINCT country) AS countries,
+  CAST(MEDIAN(follower_count) AS DOUBLE) AS median_follower_count
+FROM df_all GROUP BY category"""
+
+
+def snapshot_sql_query(spark: SparkSession, root: str, text: str = CATEGORY_REACH_SQL) -> DataFrame:
+    """Store the joined posts as a snapshot and answer ``text``, a SELECT over
+    ``df_all``, from it; by default, how far each category reaches."""
+    location = work_dir(spark, "snapshot")
+    write_snapshot(joined_posts(spark, root), location)
+    return sql_over_view(spark, read_snapshot(spark, location), "df_all", text)
+
+
+#: Namespace of the streams in the recorded stream table.
+RECORDED_NAMESPACE = "0a7f3c19e2b4"
+POSTS_BY_COUNTRY_SQL = """
+SELECT country, COUNT(*) AS records, MIN(timestamp) AS first_post, MAX(timestamp) AS last_post
+FROM df_geo GROUP BY country"""
+
+
+def stream_view_sql(spark: SparkSession, root: str, namespace: str = RECORDED_NAMESPACE, topic: str = "geo",
+                    text: str = POSTS_BY_COUNTRY_SQL) -> DataFrame:
+    """Replay one topic's stream into ``text``, a SQL aggregate over
+    ``df_<topic>``, and return its final result."""
+    # A pattern, since a stream of files takes no single file.
+    records = open_stream(spark, "parquet", f"{root.rstrip('/')}/{STREAM_RECORD_TABLE}.parquet*")
+    decoded = decode_records(topic_records(records, namespace, topic), topic, keep=()).drop("element_no")
+    publish_view(decoded, f"df_{topic}", global_view=False)
+    result = work_dir(spark, "live-result")
+    keep_result(spark.sql(text), result, work_dir(spark, "live-result-checkpoint")).awaitTermination()
+    return spark.read.parquet(result)
+
+
 def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The three source tables as stream records, one per row."""
 

@@ -12,7 +12,9 @@ per task), and everything else is derived from those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +50,40 @@ def stream_delivery_quality(records: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(records: DataFrame, min_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Records that arrived ``min_gap`` (above zero) or more after the one
+    before them in their stream and shard: their position, previous_arrival
+    and gap_seconds.  A shard's first record isn't listed.
+
+    Time is cut into spans of ``min_gap``.  A gap that long ends at the first
+    record of a span and starts at the last one of the span before, so only
+    these are compared, however many records a shard has."""
+    arrival = "approximate_arrival_timestamp"
+    length = F.lit(min_gap // timedelta(microseconds=1))
+    micros = F.unix_micros(arrival)
+    spans = records.where(F.col(arrival).isNotNull()).groupBy("stream_name", "shard_id", (micros - F.pmod(micros, length)).alias("span")).agg(
+        F.min(F.struct(arrival, "sequence_number")).alias("first"), F.max(arrival).alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy("stream_name", "shard_id").orderBy("span"))
+    gaps = spans.select("stream_name", "shard_id", "first.sequence_number", f"first.{arrival}", before.alias("previous_arrival"))
+    gap = F.unix_micros(arrival) - F.unix_micros("previous_arrival")
+    return gaps.where(gap >= length).withColumn("gap_seconds", gap / 1_000_000)
+
+
+LATE_ARRIVALS_SQL = """
+SELECT stream_name, shard_id, sequence_number, approximate_arrival_timestamp, previous_arrival,
+  (epoch_us(approximate_arrival_timestamp) - epoch_us(previous_arrival)) / 1e6 AS gap_seconds
+FROM (
+  SELECT *, LAG(approximate_arrival_timestamp) OVER (
+    PARTITION BY stream_name, shard_id ORDER BY approximate_arrival_timestamp, sequence_number
+  ) AS previous_arrival
+  FROM (
+    SELECT stream_name, shard_id, sequence_number, approximate_arrival_timestamp FROM stream_record
+    UNION SELECT stream_name, shard_id, sequence_number, approximate_arrival_timestamp FROM tenant_record
+  ) AS records
+) AS ordered
+WHERE approximate_arrival_timestamp >= previous_arrival + INTERVAL 1 HOUR"""
+
 STREAM_DELIVERY_QUALITY_SQL = """
 WITH positions AS (
   SELECT stream_name, shard_id, sequence_number, data, COUNT(*) AS n

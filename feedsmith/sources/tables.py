@@ -40,6 +40,7 @@ def read_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 
 LANDED_LINE_TABLE = "landed_line"
 STREAM_RECORD_TABLE = "stream_record"
+TENANT_RECORD_TABLE = "tenant_record"
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +53,9 @@ def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Records read from the three streams: stream_name, shard_id,
     sequence_number, partition_key, approximate_arrival_timestamp, data."""
     return read_table(spark, root, STREAM_RECORD_TABLE)
+
+
+def read_tenant_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records read from the streams of the second namespace, with the same
+    columns."""
+    return read_table(spark, root, TENANT_RECORD_TABLE)

@@ -164,3 +164,13 @@ def rows_per_key(spark: SparkSession, table_root: str, topics=TOPICS, fmt: str =
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("topic", "ind").agg(F.count(F.lit(1)).alias("sink_rows"))
+
+
+def keep_result(query: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Keep the whole result of a streaming aggregate up to date at ``path``:
+    every micro-batch replaces it."""
+    def replace(batch: DataFrame, _: int) -> None:
+        batch.write.format(fmt).mode("overwrite").save(path)
+
+    writer = query.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

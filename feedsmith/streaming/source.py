@@ -44,6 +44,11 @@ def as_records(df: DataFrame, stream_name: str | None = None, payload: str = "va
     )
 
 
+def topic_records(records: DataFrame, namespace: str, topic: str) -> DataFrame:
+    """The records of one topic's stream, named by namespace and topic."""
+    return records.where(F.col("stream_name") == f"streaming-{namespace}-{topic}")
+
+
 def publish_view(df: DataFrame, name: str, global_view: bool = True) -> str:
     """Expose a (streaming or batch) DataFrame to SQL by name; SQL over a
     streaming view stays streaming.  Returns the qualified name."""
