@@ -33,6 +33,8 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Parts in which the tokens of one host are compared with its number of pages.
+HOST_PARTS = 64
 #: Elements that can hold a whole article.
 HOLDERS = {"article", "main", "section", "div", "td", "body", "html"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", *RAW}
@@ -193,8 +195,11 @@ def main_texts(
     vectors = once.groupBy("host", "token", "is_text").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("on_pages"), F.max("n").alias("most"), F.avg("place").alias("place")
     )
-    frequent = vectors.join(sizes, "host").where(
-        (F.col("most") == 1) & (F.col("on_pages") >= min_share * F.col("pages")) & (~F.col("is_text") | (F.col("pages") >= min_pages))
+    # One host may hold most tokens, so its number of pages is handed out by parts.
+    part = F.pmod("token", F.lit(HOST_PARTS)).cast("int")
+    sizes = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    frequent = vectors.where("most = 1").withColumn("part", part).join(sizes, ["host", "part"]).where(
+        (F.col("on_pages") >= min_share * F.col("pages")) & (~F.col("is_text") | (F.col("pages") >= min_pages))
     )
     classes = frequent.groupBy("host", "vector", "on_pages").agg(F.collect_list(F.struct("place", "token")).alias("members"))
     templates = stored(
