@@ -34,7 +34,10 @@ SYLLABLES = {
     "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"m": "н", "f": "а", "n": "й"}),
 }
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+#: A pattern's group, if it has one, is what gets replaced.
 NUMBERS = [
+    ("secret", re.compile(r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*\d)([\w@$!%*#?+/.=-]{5,}\w)")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9])A[KS]IA([A-Z0-9]{16})(?![A-Za-z0-9])")),
     ("ip", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)")),
     ("iban", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
     ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{32,}(?![A-Za-z0-9])")),
@@ -57,7 +60,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         rest = text
         for kind, pattern in NUMBERS:
             for m in pattern.finditer(rest):
-                found.append((m.start(), m.end(), kind, m[0] if kind in ("ip", "secret") else re.sub(r"[^A-Z0-9]", "", m[0])))
+                part = m.lastindex or 0
+                found.append((m.start(part), m.end(part), kind, m[part] if kind in ("ip", "secret") else re.sub(r"[^A-Z0-9]", "", m[part])))
             # What one pattern has found is closed to the next ones.
             rest = pattern.sub(lambda m: "\n" * len(m[0]), rest)
     if any(f"{title} " in text or f"{title}. " in text for title in TITLES):
