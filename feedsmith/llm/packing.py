@@ -22,7 +22,7 @@ from feedsmith.llm.common import stored
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Documents tokenised at a time, and partitions whose leftovers are merged together.
-BATCH, MERGED = 256, 64
+BATCH, MERGED = 256, 16
 
 
 class WordTokens:
