@@ -7,9 +7,11 @@ open at the end of a partition is merged with that of neighbouring ones."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -32,26 +34,60 @@ class WordTokens:
     nor letters with the punctuation after them: a text's ids are then those
     of its words.  Each different word is tokenised once."""
 
-    #: Words whose ids are kept for the next texts.
-    REMEMBERED = 800_000
+    #: Words whose ids are kept for the next texts, and new ones tokenised in one call.
+    REMEMBERED, JOINED = 800_000, 500
     PUNCTUATION = ".,;:!?%&$#*"
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _tokenised(self, words: list[str]) -> list[list[int]]:
-        parts = []
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, one after another, and their number by word."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], "<u4"), np.array([len(x) for x in found], np.int64)
+
+    def _joined(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As :meth:`_each`, for words of letters: many are tokenised as one
+        text and told apart by the tokens that end a word."""
+        parts = [words[i : i + self.JOINED] for i in range(0, len(words), self.JOINED)]
+        for part, e in zip(parts, self.tokenizer.encode_batch_fast([" ".join(x) for x in parts], add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
+            last = np.flatnonzero(self.ends_word[ids])
+            # Rare letters are normalised to more than one word.
+            yield (ids, np.diff(last, prepend=-1)) if len(last) == len(part) else self._each(part)
+
+    def _tokenised(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, n_parts = [], []
         for word in words:
             core = word.rstrip(self.PUNCTUATION)
-            parts.append((core, word[len(core) :]) if core[-1:].isalpha() else (word, ""))
-        different = list({x for pair in parts for x in pair})
-        ids = {x: e.ids for x, e in zip(different, self.tokenizer.encode_batch_fast(different, add_special_tokens=False))}
-        return [ids[core] + ids[rest] if rest else ids[core] for core, rest in parts]
+            # Some letters are normalised to a letter and a mark, which punctuation joins.
+            split = core != word and core[-1:].isalpha() and normalize("NFC", core[-1:].lower())[-1:].isalpha()
+            parts += (core, word[len(core) :]) if split else (word,)
+            n_parts.append(1 + split)
+        different = set(parts)
+        letters = [x for x in different if x.isalpha()]
+        others = list(different.difference(letters))
+        ids, counts = zip(*self._joined(letters), self._each(others))
+        row = dict(zip(letters + others, range(len(different))))
+        ids, counts = self._picked(
+            np.concatenate(ids), np.concatenate([[0], *counts]).cumsum(), np.fromiter(map(row.__getitem__, parts), np.int64, len(parts))
+        )
+        return ids, np.add.reduceat(counts, np.cumsum(n_parts) - n_parts)
+
+    @staticmethod
+    def _picked(ids: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the table rows ``row``, and their number by row."""
+        first, count = ends[row], ends[row + 1] - ends[row]
+        return ids[np.repeat(first - (count.cumsum() - count), count) + np.arange(count.sum())], count
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [x.split(" ") for x in texts]
@@ -61,15 +97,12 @@ class WordTokens:
             self.forget()
             new = list(set(every))
         if new:
-            found = self._tokenised(new)
+            ids, counts = self._tokenised(new)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(x, "<u4") for x in found)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-        row = np.fromiter(map(self.rows.__getitem__, every), np.int64, len(every))
-        first, count = self.ends[row], self.ends[row + 1] - self.ends[row]
-        stops = count.cumsum()
-        ids = self.ids[np.repeat(first - (stops - count), count) + np.arange(count.sum())]
-        return np.split(ids, stops[np.cumsum([len(x) for x in words])[:-1] - 1])
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + counts.cumsum()])
+        ids, count = self._picked(self.ids, self.ends, np.fromiter(map(self.rows.__getitem__, every), np.int64, len(every)))
+        return np.split(ids, count.cumsum()[np.cumsum([len(x) for x in words])[:-1] - 1])
 
 
 @lru_cache(maxsize=1)
