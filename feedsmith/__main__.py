@@ -1,7 +1,7 @@
 """Command line for scheduled runs.
 
     python -m feedsmith batch   --landed ROOT --snapshot PATH [--reports OUT]
-    python -m feedsmith stages  --landed ROOT --stages DIR --snapshot PATH
+    python -m feedsmith stages  --landed ROOT --stages DIR --snapshot PATH [--only STAGE]
     python -m feedsmith stream  --source-format FMT --source PATH --namespace NS --tables DIR --checkpoints DIR [--once]
     python -m feedsmith publish --tables-root DIR --landed ROOT --namespace NS
 
@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     stages.add_argument("--landed", required=True)
     stages.add_argument("--stages", required=True)
     stages.add_argument("--snapshot", required=True)
+    stages.add_argument("--only", help="run this stage alone: load, clean_pin, clean_geo, clean_user or query")
 
     stream = sub.add_parser("stream", help="topic streams to cleaned tables")
     stream.add_argument("--source-format", required=True)
@@ -82,8 +83,11 @@ def main(argv: list[str] | None = None) -> None:
             else:
                 df.show(truncate=False)
     elif args.command == "stages":
-        from feedsmith.plans.staged import run_stages
+        from feedsmith.plans.staged import run_stage, run_stages
 
+        if args.only:
+            print(f"{args.only}: {run_stage(spark, args.only, args.landed, args.stages, args.snapshot)} rows")
+            return
         for name, df in run_stages(spark, args.landed, args.stages, args.snapshot).items():
             if name != "snapshot":
                 df.show(truncate=False)

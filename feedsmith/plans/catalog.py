@@ -25,6 +25,7 @@ from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL,
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import delivery, insights, profile, reports
 from feedsmith.plans.batch import quarantine_lines
+from feedsmith.plans.history import post_version_history as _versions
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
 from feedsmith.functions.sentinels import null_sentinel
 from feedsmith.schemas import PIN_SENTINELS, POST_YEARS, STREAM_SCHEMAS
@@ -462,3 +463,9 @@ SELECT * FROM (
   SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY {_PIN_ORDER}) AS BIGINT) AS position FROM pin_post
 ) AS ordered WHERE position BETWEEN 1001 AND 1001"""
 JOINED_SQL_NAMES = ("clean_pin", "clean_geo", "clean_user", "join_posts", "posts_in_year_range")
+
+
+def post_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each post that the second namespace sent, for follower
+    growth and edits."""
+    return _versions(read_tenant_records(spark, root))

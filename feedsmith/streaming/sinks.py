@@ -15,7 +15,7 @@ Their files can gain columns between runs; read them with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from feedsmith.schemas import STREAM_SCHEMAS, TOPICS
 from feedsmith.session import path_exists
 from feedsmith.streaming.decode import decode_records
 from feedsmith.streaming.dedup import exact_dedup
+from feedsmith.streaming.source import topic_records
 
 CLEANING = {"pin": clean_pin_rows, "geo": clean_geo_rows, "user": clean_user_rows}
 
@@ -128,6 +129,20 @@ def start_topic_tables(records: DataFrame | dict[str, DataFrame], namespace: str
     return handles
 
 
+def start_namespace_tables(records: DataFrame, namespaces: Iterable[str], table_root: str, checkpoint_root: str,
+                           **options) -> dict[str, dict[str, StreamingQuery]]:
+    """Start the topic queries of several namespaces over one stream that
+    carries them all; ``options`` as for :func:`start_topic_tables`.  Each
+    namespace has its own queries, tables (``<table_root>/<namespace>/<topic>``)
+    and checkpoints, so it can be stopped and restarted alone.  Records of other
+    namespaces are ignored."""
+    return {
+        n: start_topic_tables({t: topic_records(records, n, t) for t in TOPICS}, n, f"{table_root.rstrip('/')}/{n}",
+                              f"{checkpoint_root.rstrip('/')}/{n}", **options)
+        for n in namespaces
+    }
+
+
 def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: str, name: str,
                  fmt: str = "parquet", available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Rebuild one topic's table from the start of its stream into a fresh
