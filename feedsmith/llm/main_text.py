@@ -3,10 +3,11 @@
 A page is a row of tags and texts.  Tags that occur equally often on the same
 pages of a host form an equivalence class; classes that occur once on every
 page they are on, in one order, are what the host's template wrote.  Nested
-into each other they divide a page into slots.  The slot with the most running
-text, widened to the template element around it, holds the article; menus,
-adverts, forms and other furniture inside or outside are left out, as are
-texts that the template itself repeats.
+into each other they divide a page into slots.  The article is the article or main
+element that holds the slot with the most running text, or more text than it;
+without one, that slot, widened to the outermost element that adds running
+text.  Menus, adverts, forms and other furniture inside or outside are left
+out, as are texts around the article that the template itself repeats.
 
 Occurrence vectors are never gathered: a class is known by the sum of keyed
 page numbers over its tokens' occurrences, which Spark adds up in parts, so a
@@ -17,7 +18,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -98,20 +101,48 @@ def parse(page: str) -> list[tuple]:
     return out
 
 
-def blocks_of(tokens: list[tuple]) -> Iterator[tuple[int, str]]:
-    """Index and text of each block of running text outside furniture."""
-    parts, first = [], 0
+def blocks_of(tokens: list[tuple]) -> Iterator[tuple[int, str, bool]]:
+    """Index and text of each block of running text outside furniture, and
+    whether all of it is links."""
+    parts, first, linked, links = [], 0, True, 0
     for i, (kind, value, _, furniture) in enumerate([*tokens, ("open", "div", "", False)]):
         if kind == "text":
             if not furniture:
                 first = first if parts else i
+                linked = linked and (links > 0 or value.isspace())
                 parts.append(value)
         elif value == "br":
-            parts.append(" ")
+            if parts:
+                parts.append(" ")
+        elif value == "a":
+            links += 1 if kind == "open" else -1
         elif value not in INLINE:
             if line := " ".join("".join(parts).split()):
-                yield first, line
-            parts = []
+                yield first, line, linked
+            parts, linked = [], True
+
+
+def holders_of(tokens: list[tuple]) -> list[tuple[int, int, str]]:
+    """First and last token and name of the elements outside furniture that
+    can hold an article, inner ones first."""
+    opened, out = [], []
+    for i, (kind, name, _, furniture) in enumerate(tokens):
+        if kind == "open" and name not in VOID:
+            opened.append(i)
+        elif kind == "close":
+            first = opened.pop()
+            if name in HOLDERS and not furniture:
+                out.append((first, i, name))
+    return out
+
+
+def outermost(elements: list[tuple[int, int, str]], name: str) -> list[tuple[int, int]]:
+    """Spans of the elements called ``name`` that lie in no other such one."""
+    out: list[tuple[int, int]] = []
+    for first, end, found in sorted(elements):
+        if found == name and (not out or first > out[-1][1]):
+            out.append((first, end))
+    return out
 
 
 def _token(kind: str, value: str) -> int:
@@ -124,7 +155,7 @@ def occurrences(page: str) -> list[tuple[int, int, bool, float]]:
     tokens = parse(page)
     found: dict[int, list] = {}
     marks = [(i, _token("<", path), False) for i, (kind, _, path, _) in enumerate(tokens) if kind == "open"]
-    for i, token, is_text in marks + [(i, _token("=", line), True) for i, line in blocks_of(tokens)]:
+    for i, token, is_text in marks + [(i, _token("=", line), True) for i, line, _ in blocks_of(tokens)]:
         found.setdefault(token, [0, is_text, i / len(tokens)])[0] += 1
     return [(token, n, is_text, at) for token, (n, is_text, at) in found.items()]
 
@@ -133,7 +164,7 @@ def extract(page: str, template: dict[int, int]) -> str:
     """The main text of ``page``.  ``template``: tokens that the host's
     template writes, with their order."""
     tokens = parse(page)
-    lines = [(i, line, _token("=", line) in template) for i, line in blocks_of(tokens)]
+    lines = [(i, line, _token("=", line) in template, linked) for i, line, linked in blocks_of(tokens)]
     if not lines:
         return ""
     # Slots lie between template tags that keep the template's order.
@@ -144,24 +175,40 @@ def extract(page: str, template: dict[int, int]) -> str:
             last = order
     slots: dict[int, list[int]] = {}
     slot, at = 0, 0
-    for i, line, repeated in lines:
+    for i, line, repeated, _ in lines:
         slot += sum(k in borders for k in range(at, i))
         at = i
         found = slots.setdefault(slot, [0, i])
         found[0] += 0 if repeated else len(line)
-    inside = max(slots.values(), key=lambda s: s[0])[1]
-    # The innermost template element around that slot that can hold an article.
-    opened: list[int] = []
-    start, end, whole = 0, len(tokens), True
-    for i, (kind, name, _, _) in enumerate(tokens):
-        if kind == "open" and name not in VOID:
-            opened.append(i)
-        elif kind == "close":
-            first = opened.pop()
-            if first < inside < i and name in HOLDERS and first in borders:
-                start, end, whole = first, i, name in ("body", "html")
-                break
-    return "\n".join(line for i, line, repeated in lines if start <= i < end and not (whole and repeated))
+    most, inside = max(slots.values(), key=lambda s: s[0])
+    places = [i for i, *_ in lines]
+    sums = list(accumulate((0 if repeated else len(line) for _, line, repeated, _ in lines), initial=0))
+    plain = list(accumulate((0 if repeated or linked else len(line) for _, line, repeated, linked in lines), initial=0))
+
+    def held(span: tuple[int, int], sums: list[int] = sums) -> int:
+        return sums[bisect_left(places, span[1])] - sums[bisect_left(places, span[0])]
+
+    elements = holders_of(tokens)
+    core = region = None
+    articles = outermost(elements, "article")
+    for found in (articles, outermost(elements, "main")):
+        around = [x for x in found if x[0] < inside < x[1] and (len(found) == 1 or x[0] in borders)]
+        largest = max(found, key=held, default=None)
+        if around or largest and held(largest) >= most > 0:
+            core = region = around[0] if around else largest
+            break
+    if core and core in articles and len(articles) == 1:
+        # A main element may hold the heading of its only article.
+        region = next((x for x in outermost(elements, "main") if x[0] < core[0] < x[1]), core)
+    if not core:
+        # The innermost template element around that slot that can hold an article.
+        around = [(first, end, name) for first, end, name in elements if first < inside < end]
+        core = next(((first, end) for first, end, name in around if first in borders and name not in ("body", "html")), (0, 0))
+        region = core if core[1] else (-1, len(tokens))
+        for first, end, _ in around:
+            if first < region[0] and held((first, end), plain) > held(region, plain):
+                region = first, end
+    return "\n".join(line for i, line, repeated, _ in lines if region[0] < i < region[1] and (core[0] < i < core[1] or not repeated))
 
 
 def main_texts(
