@@ -47,19 +47,28 @@ FURNITURE_WORDS = re.compile(
     r"|notice|alert|popup|modal|comments?|replies|respond|disqus|share|social|related|recommended|newsletter|subscribe|login|search\w*"
     r"|complementary|contentinfo)(?![a-z])", re.I
 )
+#: Furniture that has texts of its own, by tag or words: it wraps the main text
+#: only if next to nothing stands outside furniture.
+OWN_TEXTS = {"nav", "header", "footer", "aside", "button", "select", "menu"}
+OWN_TEXT_WORDS = re.compile(
+    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|comments?|replies|respond|disqus"
+    r"|related|recommended|newsletter|complementary|contentinfo)(?![a-z])", re.I
+)
 #: What closes an element whose end tag was left out.
 CLOSES_P = {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article", "blockquote", "pre", "form", "hr", "header", "footer", "nav", "aside", "main"}
 
 
 def parse(page: str) -> list[tuple]:
-    """Tokens of a page in order: (``"open"``, name, path, is furniture),
+    """Tokens of a page in order: (``"open"``, name, path, furniture),
     (``"close"``, name, path, ...) and (``"text"``, text, path, ...).  The path
-    names an element by its ancestors' tags and classes."""
+    names an element by its ancestors' tags and classes; furniture is the
+    number (from 1) of the token that opens the innermost piece of furniture
+    around it, 0 outside."""
     out, stack, at = [], [], 0
 
     def text(raw: str) -> None:
         if raw:
-            out.append(("text", html.unescape(raw), stack[-1][1] if stack else "", bool(stack) and stack[-1][2]))
+            out.append(("text", html.unescape(raw), stack[-1][1] if stack else "", stack[-1][2] if stack else 0))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -84,9 +93,10 @@ def parse(page: str) -> list[tuple]:
         elif name == "li" and stack and stack[-1][0] == "li":
             close(len(stack) - 1)
         marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(m[3]))
-        furniture = bool(stack) and stack[-1][2] or name in FURNITURE or name not in ("body", "html", "article", "main") and bool(FURNITURE_WORDS.search(marks))
-        if name == "header" and any(s[0] == "article" for s in stack) and not stack[-1][2] and not FURNITURE_WORDS.search(marks):
-            furniture = False  # an article's own heading
+        own = name in FURNITURE or name not in ("body", "html", "article", "main") and bool(FURNITURE_WORDS.search(marks))
+        if name == "header" and any(s[0] == "article" for s in stack) and not FURNITURE_WORDS.search(marks):
+            own = False  # an article's own heading
+        furniture = len(out) + 1 if own else stack[-1][2] if stack else 0
         path = f"{stack[-1][1] if stack else ''}/{name}{'.' + marks if marks else ''}"
         out.append(("open", name, path, furniture))
         if name in VOID:
@@ -101,37 +111,81 @@ def parse(page: str) -> list[tuple]:
     return out
 
 
-def blocks_of(tokens: list[tuple]) -> Iterator[tuple[int, str, bool]]:
-    """Index and text of each block of running text outside furniture, and
-    whether all of it is links."""
-    parts, first, linked, links = [], 0, True, 0
-    for i, (kind, value, _, furniture) in enumerate([*tokens, ("open", "div", "", False)]):
+def blocks_of(tokens: list[tuple]) -> Iterator[tuple[int, str, int, bool]]:
+    """Index, text and furniture of each block of running text, and whether
+    all of it is links.  Texts in and outside a piece of furniture never join."""
+    parts: dict[int, list] = {}
+    links = 0
+    for i, (kind, value, _, furniture) in enumerate([*tokens, ("open", "div", "", 0)]):
         if kind == "text":
-            if not furniture:
-                first = first if parts else i
-                linked = linked and (links > 0 or value.isspace())
-                parts.append(value)
+            part = parts.setdefault(furniture, [i, True, []])
+            part[1] = part[1] and (links > 0 or value.isspace())
+            part[2].append(value)
         elif value == "br":
-            if parts:
-                parts.append(" ")
+            for part in parts.values():
+                part[2].append(" ")
         elif value == "a":
             links += 1 if kind == "open" else -1
         elif value not in INLINE:
-            if line := " ".join("".join(parts).split()):
-                yield first, line, linked
-            parts, linked = [], True
+            for of, (first, linked, texts) in parts.items():
+                if line := " ".join("".join(texts).split()):
+                    yield first, line, of, linked
+            parts = {}
+
+
+def wrappers(tokens: list[tuple], lines: list[tuple]) -> set[int]:
+    """Furniture (by number) that only wraps the main text: where no article
+    element outside furniture holds text, what is around the largest article or
+    main element inside; without any, what holds most of the page's running text.
+    ``lines``: index, text, furniture, whether all links, whether repeated."""
+    pieces, bodies, opened = {}, [], []
+    for i, (kind, name, path, furniture) in enumerate(tokens):
+        if kind == "open" and name not in VOID:
+            opened.append(i)
+        elif kind == "close":
+            first = opened.pop()
+            if furniture == first + 1:
+                around = tokens[opened[-1]][3] if opened else 0
+                pieces[furniture] = around, name in OWN_TEXTS or bool(OWN_TEXT_WORDS.search(path[len(tokens[opened[-1]][2]) if opened else 0 :]))
+            elif name in ("article", "main"):
+                bodies.append((first, i, name, furniture))
+    held: dict[int, int] = {0: 0}
+    for _, line, furniture, linked, repeated in lines:
+        held[furniture] = held.get(furniture, 0) + (0 if linked or repeated else len(line))
+
+    def chain(furniture: int) -> list[int]:
+        out = []
+        while furniture:
+            out.append(furniture)
+            furniture = pieces[furniture][0]
+        return out
+
+    def size(body: tuple) -> int:
+        return sum(len(line) for i, line, furniture, _, repeated in lines if body[0] < i < body[1] and furniture == body[3] and not repeated)
+
+    found = {kind: sorted(((size(x), x[3]) for x in bodies if x[2] == kind), reverse=True) for kind in ("article", "main")}
+    if any(n and not furniture for n, furniture in found["article"]):
+        return set()
+    texts = sorted(((n, furniture) for furniture, n in held.items() if furniture), reverse=True)
+    for own_texts, times in ((False, 2), (True, 10)):
+        for of_bodies, candidates in ((True, found["article"]), (True, found["main"]), (False, texts)):
+            for n, furniture in candidates:
+                around = chain(furniture)
+                if n and any(pieces[x][1] for x in around) == own_texts and n > (0 if of_bodies and not own_texts else times) * held[0]:
+                    return set(around)
+    return set()
 
 
-def holders_of(tokens: list[tuple]) -> list[tuple[int, int, str]]:
-    """First and last token and name of the elements outside furniture that
-    can hold an article, inner ones first."""
+def holders_of(tokens: list[tuple], shown: set[int]) -> list[tuple[int, int, str]]:
+    """First and last token and name of the elements that can hold an article,
+    inner ones first; of those in furniture only what is ``shown``."""
     opened, out = [], []
     for i, (kind, name, _, furniture) in enumerate(tokens):
         if kind == "open" and name not in VOID:
             opened.append(i)
         elif kind == "close":
             first = opened.pop()
-            if name in HOLDERS and not furniture:
+            if name in HOLDERS and furniture in shown:
                 out.append((first, i, name))
     return out
 
@@ -155,7 +209,7 @@ def occurrences(page: str) -> list[tuple[int, int, bool, float]]:
     tokens = parse(page)
     found: dict[int, list] = {}
     marks = [(i, _token("<", path), False) for i, (kind, _, path, _) in enumerate(tokens) if kind == "open"]
-    for i, token, is_text in marks + [(i, _token("=", line), True) for i, line, _ in blocks_of(tokens)]:
+    for i, token, is_text in marks + [(i, _token("~" if furniture else "=", line), True) for i, line, furniture, _ in blocks_of(tokens)]:
         found.setdefault(token, [0, is_text, i / len(tokens)])[0] += 1
     return [(token, n, is_text, at) for token, (n, is_text, at) in found.items()]
 
@@ -164,7 +218,11 @@ def extract(page: str, template: dict[int, int]) -> str:
     """The main text of ``page``.  ``template``: tokens that the host's
     template writes, with their order."""
     tokens = parse(page)
-    lines = [(i, line, _token("=", line) in template, linked) for i, line, linked in blocks_of(tokens)]
+    found = [(*x, _token("~" if x[2] else "=", x[1]) in template) for x in blocks_of(tokens)]
+    shown = {0}
+    if any(furniture for _, _, furniture, *_ in found):
+        shown |= wrappers(tokens, found)
+    lines = [(i, line, repeated, linked) for i, line, furniture, linked, repeated in found if furniture in shown]
     if not lines:
         return ""
     # Slots lie between template tags that keep the template's order.
@@ -188,7 +246,7 @@ def extract(page: str, template: dict[int, int]) -> str:
     def held(span: tuple[int, int], sums: list[int] = sums) -> int:
         return sums[bisect_left(places, span[1])] - sums[bisect_left(places, span[0])]
 
-    elements = holders_of(tokens)
+    elements = holders_of(tokens, shown)
     core = region = None
     articles = outermost(elements, "article")
     for found in (articles, outermost(elements, "main")):
