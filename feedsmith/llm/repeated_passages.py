@@ -67,7 +67,8 @@ def runs_of(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of all texts (columns doc, tie, text).  Of equal runs in a batch
-    only the earliest can be the first of all; the others are ``sure``."""
+    only the earliest can be the first of all; the others are ``sure``, unless
+    they are that same run in a repeated row."""
     for batch in batches:
         parts, seen = [], 0
         for part in slices(batch, 2, 1 << 18):
@@ -80,8 +81,12 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, tie = (batch.column(i).to_numpy()[runs["text"]] for i in (0, 1))
         order = np.lexsort((runs["start"], tie, doc, runs["content"], runs["hash"]))
         found = {k: v[order] for k, v in (runs | {"doc": doc, "tie": tie}).items()}
-        sure = np.zeros(len(order), bool)
-        sure[1:] = (found["hash"][1:] == found["hash"][:-1]) & (found["content"][1:] == found["content"][:-1])
+        equal = np.zeros(len(order), bool)
+        equal[1:] = (found["hash"][1:] == found["hash"][:-1]) & (found["content"][1:] == found["content"][:-1])
+        first = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
+        sure = np.any([found[k] != found[k][first] for k in ("doc", "tie", "start")], axis=0)
+        found = {k: v[sure | ~equal] for k, v in found.items()}
+        sure = sure[sure | ~equal]
         found["key"] = np.where(sure, found["doc"] ^ found["start"], found["hash"])
         columns = [pa.array(found[k]) for k in ("key", "hash", "content", "doc", "tie")]
         columns += [pa.array(found[k].astype(np.int32)) for k in ("start", "n")] + [pa.array(sure)]
@@ -168,7 +173,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("n") + DEPTH - 1)
     sorted_runs = (
         wanted.join(texts.select("doc", "tie", "text"), ["doc", "tie"])
-        .select("hash", "doc", "tie", "start", "n", piece.alias("bytes"))
+        .select("hash", "doc", "tie", "start", "n", piece.alias("bytes")).distinct()
         .withColumn("task", F.pmod(F.coalesce("hash", F.xxhash64("bytes")), F.lit(tasks)))
         .groupBy("task").applyInPandas(_sort_runs, "doc long, tie long, start int, n int")
     )
