@@ -162,11 +162,14 @@ def nearest_neighbours(
         if asked.empty or held.empty:
             return pd.DataFrame(columns=columns).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
         held = held.sort_values("vec_id")
-        ids, rows, out = held["vec_id"].to_numpy(), _unit(np.stack(held["v"].to_numpy())), []
+        (ids, first), rows, out = np.unique(held["vec_id"].to_numpy(), return_index=True), _unit(np.stack(held["v"].to_numpy())), []
         for i in range(0, len(asked), 256):
             some = asked.iloc[i : i + 256]
             # Summed row by row, so that equal vectors get equal scores anywhere.
             scores = np.einsum("qd,nd->qn", _unit(np.stack(some["v"].to_numpy())), rows)
+            if len(ids) < len(rows):
+                # Repeated rows take one place together.
+                scores = np.maximum.reduceat(scores, first, axis=1)
             scores[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
             for q, row, b in zip(some["vec_id"], scores, best):
