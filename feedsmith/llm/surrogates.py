@@ -9,7 +9,14 @@ digits and IP octets; for names also script and gender.
 Number-like surrogates come from a keyed one-to-one map on all strings of
 their form.  Check digits and names can still meet by chance, so all distinct
 entities of the corpus are compared, and whichever shares its surrogate with
-another entity, or got that of a real one, draws again."""
+another entity, or got that of a real one, draws again.
+
+Names are found after a title, and from there wherever else the same text has
+them with a capital.  A given name has one gender in the whole corpus, the one
+that most titles tell.  Not detected are names that no title introduces in the
+same text, a given name where titles introduce the family name only, names in
+small letters or with an ending added, and names in scripts without capitals.
+Words that are also names ("Young") are replaced in texts that use them so."""
 
 from __future__ import annotations
 
@@ -43,9 +50,15 @@ NUMBERS = [
     ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{32,}(?![A-Za-z0-9])")),
     ("card", re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)")),
     ("social", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
+    # Grouped in pairs, the first group or two apart.
+    ("phone", re.compile(
+        r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,4}(?:[ .-]\d{3})?(?:[ .-]\d{2}){2,5}|0\d(?:[ .-]\d{2}){4}"
+        r"|0\d{2,4}[ .-]\d{2,3}(?:[ .-]\d{2}){2,3})(?!\w)"
+    )),
     ("phone", re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)")),
 ]
 HEXADECIMAL = re.compile(r"[0-9a-f]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 ANY_DIGIT = re.compile(r"\d")
 NAME = re.compile(r"(?<!\w)(" + "|".join(sorted(TITLES, key=len, reverse=True)) + r")\.? ((?:[^\W\d_a-zа-яà-ÿ][^\W\d_]+(?:[ -](?=[^\W\d_a-zа-яà-ÿ]))?){1,3})")
 
@@ -65,12 +78,22 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             # What one pattern has found is closed to the next ones.
             rest = pattern.sub(lambda m: "\n" * len(m[0]), rest)
     if any(f"{title} " in text or f"{title}. " in text for title in TITLES):
+        names: dict[str, dict[str, str]] = {}
         for m in NAME.finditer(text):
-            words = list(re.finditer(r"[^\W\d_]+", m[2]))
+            words = list(LETTERS.finditer(m[2]))
             for i, w in enumerate(words):
                 script = "cyrillic" if "Ѐ" <= w[0][0] <= "ӿ" else "latin"
                 part = "family-n" if i == len(words) - 1 else f"given-{TITLES[m[1]]}"
                 found.append((m.start(2) + w.start(), m.start(2) + w.end(), f"{part}-{script}", w[0].lower()))
+                names.setdefault(w[0].lower(), {}).setdefault(part.split("-")[0], f"{part}-{script}")
+        if names:
+            introduced = {x[0] for x in found}
+            again = [(w, w[0].lower()) for w in LETTERS.finditer(text) if w[0][0].isupper() and w[0].lower() in names]
+            for (w, name), after in zip(again, [*(x[0] for x in again[1:]), None]):
+                if w.start() not in introduced:
+                    # A word that is both is a given name before another name.
+                    kinds, leads = names[name], after is not None and text[w.end() : after.start()] in (" ", "-")
+                    found.append((w.start(), w.end(), kinds.get("given" if leads else "family") or next(iter(kinds.values())), name))
     out: list = []
     for x in sorted(found, key=lambda x: (x[0], -x[1])):
         if not out or x[0] >= out[-1][1]:
@@ -156,11 +179,14 @@ def _laid_over(mention: str, kind: str, replacement: str) -> str:
     return "".join(next(rest) if c.isalnum() else c for c in mention)
 
 
-def replace_entities(text: str, key: str, attempts: dict[str, int]) -> tuple[str, int]:
-    """``text`` with surrogates, and how many entities were replaced."""
+def replace_entities(text: str, key: str, draws: dict[str, str]) -> tuple[str, int]:
+    """``text`` with surrogates, and how many entities were replaced.
+    ``draws``: the kind and attempt to draw with, by kind and entity, where
+    they are not the entity's own kind and 0."""
     out, at, found = [], 0, find_entities(text)
     for start, end, kind, entity in found:
-        new = surrogate(kind, entity, key, attempts.get(f"{kind} {entity}", 0))
+        drawn, attempt = draws.get(f"{kind} {entity}", f"{kind} 0").split(" ")
+        new = surrogate(drawn, entity, key, int(attempt))
         out += [text[at:start], _laid_over(text[start:end], kind, new)]
         at = end
     return "".join(out) + text[at:], len(found)
@@ -188,6 +214,20 @@ def _collisions(entities: DataFrame, key: str) -> DataFrame | None:
         current = judged.select("kind", "entity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
+def _with_one_gender(mentions: DataFrame) -> DataFrame:
+    """Distinct kinds and entities, with the kind to draw (``drawn``): that of
+    the gender that most texts tell for a given name."""
+    entities = mentions.groupBy("kind", "entity").agg(F.count("*").alias("n"))
+    is_given, script = F.col("kind").startswith("given-"), F.split("kind", "-")[2].alias("script")
+    votes = [F.sum(F.when(F.col("kind").startswith(f"given-{g}"), F.col("n")).otherwise(0)).alias(g) for g in "mf"]
+    gender = F.when(F.col("f") > F.col("m"), "f").when(F.col("m") > 0, "m").otherwise("n")
+    given = entities.where(is_given).select("kind", "entity", "n", script)
+    settled = given.groupBy("entity", "script").agg(*votes).select("entity", "script", F.concat_ws("-", F.lit("given"), gender, "script").alias("drawn"))
+    return entities.where(~is_given).select("kind", "entity", F.col("kind").alias("drawn")).unionByName(
+        given.join(settled, ["entity", "script"]).select("kind", "entity", "drawn")
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and ``n_replaced``, the number
     of entities replaced.
@@ -201,24 +241,31 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
 
     @F.pandas_udf("text string, n long")
     def replaced(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, attempts in batches:
-            rows = [(None, 0) if t is None else replace_entities(t, key, dict(a) if a is not None else {}) for t, a in zip(texts, attempts)]
+        for texts, draws in batches:
+            rows = [(None, 0) if t is None else replace_entities(t, key, dict(d) if d is not None else {}) for t, d in zip(texts, draws)]
             yield pd.DataFrame(rows, columns=["text", "n"])
 
     mentions = stored(
         docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"), F.explode(entities_of(text_col)).alias("e")).select("text_key", "e.*"),
         "mentions",
     )
-    redrawn = _collisions(mentions.select("kind", "entity").distinct(), key)
+    entities = stored(_with_one_gender(mentions), "entities")
+    redrawn = _collisions(entities.select(F.col("drawn").alias("kind"), "entity").distinct(), key)
+    changed = entities.withColumn("attempt", F.lit(0))
+    if redrawn is not None:
+        changed = entities.join(redrawn.select(F.col("kind").alias("drawn"), "entity", "attempt"), ["drawn", "entity"], "left")
+    changed = changed.where("attempt > 0 OR drawn <> kind").select(
+        "kind", "entity", F.concat_ws(" ", "drawn", F.coalesce("attempt", F.lit(0)).cast("string")).alias("draw")
+    )
     rows = docs.select(F.struct("*").alias("row"))
-    if redrawn is None:
-        rows = rows.withColumn("attempts", F.lit(None).cast("map<string,int>"))
+    if changed.isEmpty():
+        rows = rows.withColumn("draws", F.lit(None).cast("map<string,string>"))
     else:
         by_text = (
-            mentions.distinct().join(redrawn, ["kind", "entity"]).groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "entity"), "attempt"))).alias("attempts"))
+            mentions.distinct().join(changed, ["kind", "entity"]).groupBy("text_key")
+            .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "entity"), "draw"))).alias("draws"))
         )
         rows = rows.withColumn("text_key", F.md5(F.col("row")[text_col].cast("binary"))).join(by_text, "text_key", "left")
-    done = rows.withColumn("done", replaced(F.col("row")[text_col], "attempts"))
+    done = rows.withColumn("done", replaced(F.col("row")[text_col], "draws"))
     columns = [F.col("done.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "n_replaced"]
     return done.select(*columns, F.col("done.n").alias("n_replaced"))
