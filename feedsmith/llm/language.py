@@ -110,19 +110,20 @@ class LanguageField:
         scores[at], real[at] = self._word_scores([w for x in texts for w in x]), True
         return marginals(scores, self.changes.astype(np.float32), real)[0][at]
 
-    def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and mean probability of each text; ``und`` and 0 for texts
-        without a letter."""
+    def label(self, texts: list[str | None], with_words: bool = False) -> list[tuple[str, float, list[tuple[str, str]]]]:
+        """Language and mean probability of each text, and on demand its words
+        with the language of each; ``und``, 0 and no words for texts without a letter."""
         words = [LETTERS.findall((x or "").lower()) for x in texts]
         spoken = [i for i, x in enumerate(words) if any(c.isalpha() for w in x for c in w)]
-        out = [(UNKNOWN, 0.0)] * len(texts)
+        out = [(UNKNOWN, 0.0, [])] * len(texts)
         if not spoken or not self.languages:
             return out
         counts = np.array([len(words[i]) for i in spoken])
         p = self.word_probabilities([words[i] for i in spoken])
         means = np.add.reduceat(p.astype(np.float64), counts.cumsum() - counts, axis=0) / counts[:, None]
-        for i, best, mean in zip(spoken, means.argmax(axis=1), means):
-            out[i] = (self.languages[best], float(min(mean[best], 1.0)))
+        of_word = np.split(p.argmax(axis=1), counts.cumsum()[:-1]) if with_words else [()] * len(spoken)
+        for i, best, mean, each in zip(spoken, means.argmax(axis=1), means, of_word):
+            out[i] = (self.languages[best], float(min(mean[best], 1.0)), [(w, self.languages[k]) for w, k in zip(words[i], each)])
         return out
 
 
@@ -199,8 +200,11 @@ def identify_languages(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    with_words: bool = False,
 ) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score``.
+    """``docs`` with ``lang_pred`` and ``lang_score``, and on demand
+    ``lang_words``: the text's words in order, in small letters, each with its
+    language.
 
     ``labelled`` selects the rows whose ``lang_col`` may be learned from; the
     field is fitted to ``sample`` of them.  NULL texts and texts without a
@@ -210,11 +214,17 @@ def identify_languages(
     rows = training_sample(docs, F.lit(True) if labelled is None else labelled, sample, id_col, text_col, lang_col)
     field = train([r[0] for r in rows], [r[1] for r in rows])
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double" + ", words array<struct<word string, lang string>>" * with_words)
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [x for i in range(0, len(texts), 256) for x in field.label(texts.iloc[i : i + 256].tolist())]
-            yield pd.DataFrame(found, columns=["lang", "score"])
-
-    labelled_docs = docs.drop("lang_pred", "lang_score").withColumn("lang_pred", label(F.col(text_col)))
+            found = [x for i in range(0, len(texts), 256) for x in field.label(texts.iloc[i : i + 256].tolist(), with_words)]
+            out = pd.DataFrame([x[:2] for x in found], columns=["lang", "score"])
+            if with_words:
+                out["words"] = [[{"word": w, "lang": k} for w, k in x[2]] for x in found]
+            yield out
+
+    results = ["lang_pred", "lang_score", *["lang_words"] * with_words]
+    labelled_docs = docs.drop(*results).withColumn("lang_pred", label(F.col(text_col)))
+    if with_words:
+        labelled_docs = labelled_docs.withColumn("lang_words", F.col("lang_pred.words"))
     return labelled_docs.withColumn("lang_score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))
