@@ -87,8 +87,8 @@ def mix_sources(
 
     Sources in code point order, NULL last, take ``weights`` in turn.  The mix
     has ``share`` times the words of all documents, divided by weight; without
-    a ``share``, a weight is how often the mix takes its source.  No source
-    gets more than ``most`` times its own words.
+    a ``share``, as many as it takes for every source to be taken whole.  No
+    source gets more than ``most`` times its own words.
 
     Returns two tables.  Documents: ``doc_row`` (``row``, or a number), doc_id,
     size (words), source_size, target (words wanted of the source).  Pieces:
@@ -109,7 +109,10 @@ def mix_sources(
     sources.sort(key=lambda r: (r[0] is None, str(r[0] or "")))
     words = np.array([r[1] for r in sources], np.int64)
     wanted = np.array([weights[i % len(weights)] for i in range(len(sources))], float)
-    targets = np.minimum(wanted, most) * words if share is None else water_fill(words, wanted, share * float(words.sum()), most)
+    if share is None:
+        targets = np.minimum(wanted * (words / wanted).max(initial=0), most * words)
+    else:
+        targets = water_fill(words, wanted, share * float(words.sum()), most)
     blocks = -(-words // block_words)
     quotas = np.where(words > 0, np.rint(targets * blocks / np.maximum(words, 1)), 0).astype(np.int64)
     about = spark.createDataFrame(
