@@ -92,8 +92,8 @@ def parse(page: str) -> list[tuple]:
                 close(depth)
         elif name == "li" and stack and stack[-1][0] == "li":
             close(len(stack) - 1)
-        marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(m[3]))
-        own = name in FURNITURE or name not in ("body", "html", "article", "main") and bool(FURNITURE_WORDS.search(marks))
+        marks = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(m[3])) if m[3] else ""
+        own = name in FURNITURE or marks != "" and name not in ("body", "html", "article", "main") and bool(FURNITURE_WORDS.search(marks))
         if name == "header" and any(s[0] == "article" for s in stack) and not FURNITURE_WORDS.search(marks):
             own = False  # an article's own heading
         furniture = len(out) + 1 if own else stack[-1][2] if stack else 0
@@ -207,11 +207,11 @@ def occurrences(page: str) -> list[tuple[int, int, bool, float]]:
     """Token, number of occurrences, whether it is a text, and where it first
     stands (0 to 1), for each token that a template may have written."""
     tokens = parse(page)
-    found: dict[int, list] = {}
-    marks = [(i, _token("<", path), False) for i, (kind, _, path, _) in enumerate(tokens) if kind == "open"]
-    for i, token, is_text in marks + [(i, _token("~" if furniture else "=", line), True) for i, line, furniture, _ in blocks_of(tokens)]:
-        found.setdefault(token, [0, is_text, i / len(tokens)])[0] += 1
-    return [(token, n, is_text, at) for token, (n, is_text, at) in found.items()]
+    found: dict[tuple[str, str], list] = {}
+    marks = [(i, "<", path) for i, (kind, _, path, _) in enumerate(tokens) if kind == "open"]
+    for i, kind, value in marks + [(i, "~" if furniture else "=", line) for i, line, furniture, _ in blocks_of(tokens)]:
+        found.setdefault((kind, value), [0, i / len(tokens)])[0] += 1
+    return [(_token(*x), n, x[0] != "<", at) for x, (n, at) in found.items()]
 
 
 def extract(page: str, template: dict[int, int]) -> str:
@@ -226,17 +226,16 @@ def extract(page: str, template: dict[int, int]) -> str:
     if not lines:
         return ""
     # Slots lie between template tags that keep the template's order.
+    orders = {path: template.get(_token("<", path), -1) for path in {path for kind, _, path, _ in tokens if kind == "open"}}
     borders, last = set(), -1
     for i, (kind, _, path, _) in enumerate(tokens):
-        if kind == "open" and (order := template.get(_token("<", path), -1)) > last:
+        if kind == "open" and orders[path] > last:
             borders.add(i)
-            last = order
+            last = orders[path]
+    starts = sorted(borders)
     slots: dict[int, list[int]] = {}
-    slot, at = 0, 0
     for i, line, repeated, _ in lines:
-        slot += sum(k in borders for k in range(at, i))
-        at = i
-        found = slots.setdefault(slot, [0, i])
+        found = slots.setdefault(bisect_left(starts, i), [0, i])
         found[0] += 0 if repeated else len(line)
     most, inside = max(slots.values(), key=lambda s: s[0])
     places = [i for i, *_ in lines]
