@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stored
+from feedsmith.llm.common import releasing_memory, stored
 from feedsmith.llm.components import connected_components
 from feedsmith.llm.textbytes import hashed_words, mixed, slices
 
@@ -78,9 +78,10 @@ class Blocks:
     it can be similar to a text of the next one, there too.  There are more
     blocks than n-grams in which two similar texts of a class can differ, so
     that they agree on one block at least, or on two where blocks are few.  An
-    empty block alone says nothing and gives no key: with more than
-    ``PAIRED_BLOCKS`` blocks, similar texts that agree on nothing else are as
-    unlikely as a collision of hashes."""
+    empty block alone says nothing and gives no key.  With more than
+    ``PAIRED_BLOCKS`` blocks, texts that agree on nothing else would have to
+    differ by all that the similarity allows, with one difference in every
+    other block: less than one in 10,000 pairs so close to the limit."""
 
     def __init__(self, similarity: float):
         self.similarity = similarity
@@ -88,7 +89,7 @@ class Blocks:
     def count(self, size_class: np.ndarray) -> np.ndarray:
         top = np.floor(CLASS_RATIO ** (size_class + 1.0)) + 1
         differ = (2 * top * (1 - self.similarity) / (1 + self.similarity) + 1e-9).astype(np.int64)
-        return np.where(differ + 2 <= PAIRED_BLOCKS, differ + 2, differ + 1)
+        return np.where(differ + 2 <= PAIRED_BLOCKS, differ + 2, np.maximum(differ, PAIRED_BLOCKS) + 1)
 
     def keys(self, ngrams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text numbers and keys.  ``ngrams``: sets of all texts, ``sizes`` by
@@ -214,6 +215,7 @@ def near_duplicate_groups(
     blocks = Blocks(similarity)
     marked = "doc_id long, n_shingles long, node long, text_key string, keys array<long>"
 
+    @releasing_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 2)):
             ngrams, sizes = ngram_sets(*hashed_words(batch.column(2)), words)
@@ -232,6 +234,7 @@ def near_duplicate_groups(
                 names=["doc_id", "n_shingles", "node", "text_key", "keys"],
             )
 
+    @releasing_memory
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1)):
             ngrams, sizes = ngram_sets(*hashed_words(batch.column(1)), words)
