@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedsmith.llm.common import WORD, count_words, stored
+from feedsmith.llm.common import WORD, count_words, releasing_memory, stored
 from feedsmith.llm.permutation import permuted
 
 #: Documents whose running word count one task computes.
@@ -95,13 +95,15 @@ def mix_sources(
     shard, slot, round (0 on the first pass through the source), doc_row,
     start (words of the document before the piece) and length in words.
 
-    A document without words has no piece.  Repeated rows are separate
-    documents.  The driver holds one row per source."""
+    A document without words has no piece, and an empty table gives two empty
+    ones.  The mix depends on ids, texts and sources alone, not on how the
+    rows are stored.  Repeated rows are separate documents.  The driver holds one row per source."""
     spark = docs.sparkSession
     sizes = stored(
         docs.select(
             (F.monotonically_increasing_id() if row is None else row).alias("doc_row"), F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
+            F.xxhash64(text_col).alias("text_key"),
         ),
         "mix-sizes",
     )
@@ -126,9 +128,9 @@ def mix_sources(
 
     # Words of the source before each document: a running sum within buckets
     # of documents, plus the sum of the buckets before.
-    bucketed = known.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "doc_row"), F.col("buckets"))).where("size > 0")
+    bucketed = known.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("buckets"))).where("size > 0")
     ahead = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "doc_row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "text_key", "doc_row").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
         .select("source_no", "bucket", F.coalesce(F.sum("bucket_size").over(ahead), F.lit(0)).alias("bucket_start"))
@@ -161,7 +163,8 @@ def mix_sources(
         .withColumn("k", F.col("chunk") * SLOTS_PER_ROW + F.col("k"))
         .withColumn("draw", F.col("drawn_before") + F.col("k"))
         .withColumn("round", F.floor(F.col("draw") / F.col("blocks")))
-        .withColumn("block", permuted(F.col("draw") % F.col("blocks"), "blocks", F.xxhash64(F.lit(seed), "source_no", "round")))
+        # Never NULL, or Spark permutes a second time to filter NULLs before the join.
+        .withColumn("block", F.coalesce(permuted(F.col("draw") % F.col("blocks"), "blocks", F.xxhash64(F.lit(seed), "source_no", "round")), F.lit(0)))
         .select("source_no", "block", "shard", (F.col("slot_before") + F.col("k")).alias("slot"), "round")
     )
     pieces = slots.join(cut, ["source_no", "block"]).select("shard", "slot", "round", "doc_row", "start", "length")
@@ -182,14 +185,15 @@ def excerpt(text: str, first: int, words: int) -> str:
     return text[found[0][0] : found[-1][1]] if found else ""
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix as rows of ``docs``, whose text is what the mix takes of the
     document in one pass through its source: all of it, or one row per
     stretch of blocks.  ``options``: see :func:`mix_sources`.
 
     Documents without words have nothing to take and are left out."""
     numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("doc_row")), "mix-rows")
-    documents, pieces = mix_sources(numbered.select("row.*", "doc_row"), text_col=text_col, row=F.col("doc_row"), **options)
+    used = numbered.select(*[F.col("row")[c].alias(c) for c in (id_col, text_col, source_col)], F.col("doc_row").alias("numbered row"))
+    documents, pieces = mix_sources(used, id_col=id_col, text_col=text_col, source_col=source_col, row=F.col("numbered row"), **options)
     order = Window.partitionBy("doc_row", "round").orderBy("start")
     follows = F.col("start") == F.lag(F.col("start") + F.col("length")).over(order)
     stretches = (
@@ -200,6 +204,7 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataF
     )
 
     @F.pandas_udf("string")
+    @releasing_memory
     def taken(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, starts, lengths, sizes in batches:
             yield pd.Series([t if n == size else excerpt(t, start, n) for t, start, n, size in zip(texts, starts, lengths, sizes)])
