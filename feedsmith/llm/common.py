@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.  Python workers outlive their tasks,
+    and what each stage leaves unused in them would add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU C library only
+    if trim:
+        trim(0)
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, a function over a task's batches, with :func:`release_memory`
+    at its end."""
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def word_array(text: Column) -> Column:
     """The words of ``text`` in order; an empty array without any."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsmith.llm.common import releasing_memory
+
 #: Runs of letters; longer runs than this count as several words.
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 #: Words of one sequence.
@@ -78,17 +80,21 @@ class LanguageField:
     """Learned weights, and the labelling of texts with them."""
 
     #: Words whose scores are kept for the next texts.
-    REMEMBERED = 500_000
+    REMEMBERED = 150_000
 
     def __init__(self, languages: list[str], weights: np.ndarray, changes: np.ndarray):
         self.languages, self.weights, self.changes = languages, weights, changes
+        self.forget()
+
+    def forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.scores = np.empty((0, len(languages)), np.float32)
+        self.scores = np.empty((0, len(self.languages)), np.float32)
 
     def _word_scores(self, words: list[str]) -> np.ndarray:
         new = list(set(words).difference(self.rows))
         if len(self.rows) + len(new) > self.REMEMBERED:
-            self.rows, self.scores, new = {}, self.scores[:0], list(set(words))
+            self.forget()
+            new = list(set(words))
         if new:
             added = np.empty((len(new), len(self.languages)), np.float32)
             for at, features in word_features(new):
@@ -215,6 +221,7 @@ def identify_languages(
     field = train([r[0] for r in rows], [r[1] for r in rows])
 
     @F.pandas_udf("lang string, score double" + ", words array<struct<word string, lang string>>" * with_words)
+    @releasing_memory
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = [x for i in range(0, len(texts), 256) for x in field.label(texts.iloc[i : i + 256].tolist(), with_words)]
@@ -222,6 +229,7 @@ def identify_languages(
             if with_words:
                 out["words"] = [[{"word": w, "lang": k} for w, k in x[2]] for x in found]
             yield out
+        field.forget()
 
     results = ["lang_pred", "lang_score", *["lang_words"] * with_words]
     labelled_docs = docs.drop(*results).withColumn("lang_pred", label(F.col(text_col)))

@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Lock, Timer
 from unicodedata import normalize
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stored
+from feedsmith.llm.common import release_memory, stored
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Documents tokenised at a time, and partitions whose leftovers are merged together.
@@ -36,6 +37,8 @@ class WordTokens:
 
     #: Words whose ids are kept for the next texts, and new ones tokenised in one call.
     REMEMBERED, JOINED = 800_000, 500
+    #: Seconds after a task for which the next one can take the words over.
+    IDLE = 5
     PUNCTUATION = ".,;:!?%&$#*"
 
     def __init__(self, tokenizer):
@@ -44,8 +47,25 @@ class WordTokens:
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.used, self.later = Lock(), None
         self.forget()
 
+    def keep(self) -> None:
+        """A task begins: the words stay."""
+        if self.later:
+            self.later.cancel()
+
+    def leave(self) -> None:
+        """A task ends: without another one soon, the words' memory goes back."""
+        self.later = Timer(self.IDLE, self._clear)
+        self.later.daemon = True
+        self.later.start()
+
+    def _clear(self) -> None:
+        with self.used:
+            self.forget()
+        release_memory()
+
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
@@ -90,6 +110,10 @@ class WordTokens:
         return ids[np.repeat(first - (count.cumsum() - count), count) + np.arange(count.sum())], count
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        with self.used:
+            return self._encode(texts)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [x.split(" ") for x in texts]
         every = [w for x in words for w in x]
         new = list(set(every).difference(self.rows))
@@ -192,6 +216,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, packer, end = word_tokens(tokenizer_file), Packer(size, n_open), np.array([separator], "<u4")
         number = TaskContext.get().partitionId() << 33
+        tokens.keep()
         for batch in batches:
             for part in (batch.slice(i, BATCH) for i in range(0, batch.num_rows, BATCH)):
                 done, texts = [], [x or "" for x in part.column(1).to_pylist()]
@@ -203,6 +228,7 @@ def pack_documents(
                     yield _batch(done, False)
         if packer.open:
             yield _batch([(number + k, pieces) for k, (_, pieces) in enumerate(packer.open)], True)
+        tokens.leave()
 
     def _batch(sequences: list, unfinished: bool) -> pa.RecordBatch:
         rows = _rows(sequences)

@@ -7,6 +7,8 @@ that is enough to compare runs."""
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+@cache
+def _passing_key() -> str:
+    return secrets.token_hex(16)
+
+
 def surrogate_key() -> str:
-    """The secret that surrogates derive from, ``SURROGATE_KEY``; a fixed one
-    for trials where it is unset."""
-    return os.environ.get("SURROGATE_KEY", "trial")
+    """The secret that surrogates derive from, ``SURROGATE_KEY``.  Where it is
+    unset, one that nobody learns and that ends with this application: later
+    runs then draw other surrogates."""
+    return os.environ.get("SURROGATE_KEY") or _passing_key()
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stored
+from feedsmith.llm.common import releasing_memory, stored
 from feedsmith.llm.suffix_order import DEPTH, equal_suffixes
 from feedsmith.llm.textbytes import hashed_ranges, running_sums, slices, text_bytes
 
@@ -65,13 +65,14 @@ def runs_of(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+@releasing_memory
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of all texts (columns doc, tie, text).  Of equal runs in a batch
     only the earliest can be the first of all; the others are ``sure``, unless
     they are that same run in a repeated row."""
     for batch in batches:
         parts, seen = [], 0
-        for part in slices(batch, 2, 1 << 18):
+        for part in slices(batch, 2):
             runs = runs_of(part.column(2))
             parts.append(runs | {"text": runs["text"] + seen})
             seen += part.num_rows
@@ -113,6 +114,7 @@ def _sort_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return found.groupby(gap).agg(doc=("doc", "first"), tie=("tie", "first"), start=("start", "first"), n=("start", "size"))
 
 
+@releasing_memory
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns doc_id, text, starts, lengths of the repeated ranges."""
     for batch in batches:

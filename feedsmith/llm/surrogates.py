@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import stored
+from feedsmith.llm.common import releasing_memory, stored
 
 #: Titles that introduce a name, and the gender they tell.
 TITLES = {
@@ -240,6 +240,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         return pd.Series([[{"kind": k, "entity": e} for k, e in {x[2:] for x in find_entities(t or "")}] for t in texts])
 
     @F.pandas_udf("text string, n long")
+    @releasing_memory
     def replaced(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, draws in batches:
             rows = [(None, 0) if t is None else replace_entities(t, key, dict(d) if d is not None else {}) for t, d in zip(texts, draws)]

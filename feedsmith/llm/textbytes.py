@@ -13,7 +13,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text handled at a time (one text at least).
-SLICE = 2 << 20
+SLICE = 1 << 18
 
 _values = np.random.default_rng(20).integers(1, 2**64 - 1, 256, np.uint64)
 _lower = _values.copy()
