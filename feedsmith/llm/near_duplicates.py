@@ -38,8 +38,9 @@ CLASS_RATIO = 1.4
 PAIRED_BLOCKS = 12
 #: Rows on either side of one product.
 TILE = 2048
-#: Low bits of a key that tell its size class.
-CLASSES = 32
+#: Low bits of a key that tell its size class, and all bits of one: keys are most
+#: of what is shuffled, and a chance match only costs a comparison.
+CLASSES, KEY_BITS = 32, 48
 #: Columns are a 64-bit hash; the product runs over this many stretches of them.
 STRETCHES = 4
 
@@ -68,7 +69,7 @@ def ngram_sets(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarra
 
 
 def _of_class(size_class, keys: np.ndarray) -> np.ndarray:
-    return keys // np.uint64(CLASSES) * np.uint64(CLASSES) + np.asarray(size_class % CLASSES, np.uint64)
+    return (keys >> np.uint64(64 - KEY_BITS)) // np.uint64(CLASSES) * np.uint64(CLASSES) + np.asarray(size_class % CLASSES, np.uint64)
 
 
 class Blocks:
@@ -250,9 +251,11 @@ def near_duplicate_groups(
         F.min(F.struct("text_key", "doc_id")).alias("first"), F.first("keys").alias("keys")
     )
     cells = first.select("node", F.explode("keys").alias("key"))
-    leads = cells.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("texts")).where("texts > 1")
-    shared = stored(cells.join(leads, "key").select("key", "node", "lead"), "shared-blocks")
-    pairs = shared.where("node <> lead").select("node", "lead").distinct()
+    # Most keys belong to one text; only the others meet their texts again.
+    several = cells.groupBy("key").count().where("count > 1").select("key")
+    shared = stored(cells.join(several, "key", "left_semi").select("key", "node"), "shared-blocks")
+    leads = shared.groupBy("key").agg(F.min("node").alias("lead"))
+    pairs = shared.join(leads, "key").where("node <> lead").select("node", "lead").distinct()
 
     wanted = (
         marks.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("first"))
@@ -286,8 +289,8 @@ def near_duplicate_groups(
         .join(clusters.select(F.col("node").alias("a"), F.col("component").alias("cluster")), "a").drop("a")
     )
     # Two texts alone have been compared already.
-    several = members.groupBy("cluster").count().where("count > 2")
-    more = _links(_tile_tasks(stored(members.join(several, "cluster", "left_semi"), "clusters")), sets, similarity)
+    larger = members.groupBy("cluster").count().where("count > 2")
+    more = _links(_tile_tasks(stored(members.join(larger, "cluster", "left_semi"), "clusters")), sets, similarity)
 
     groups = connected_components(links.union(more))
     named = marks.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
