@@ -20,9 +20,13 @@ from feedsmith.llm.mixing import mix_sources, words_taken
 from feedsmith.llm.near_duplicates import near_duplicate_groups
 from feedsmith.llm.nearest import nearest_neighbours
 from feedsmith.llm.packing import pack_documents
+from feedsmith.llm.periodic_runs import periodic_runs
 from feedsmith.llm.repeated_passages import remove_repeated_passages
 from feedsmith.llm.shards import shuffle_into_shards
 from feedsmith.llm.surrogates import replace_personal_data
+from feedsmith.llm.token_files import read_token_files, write_token_files
+from feedsmith.llm.whitening import fit_whitening, is_complete, whiten
+from feedsmith.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -115,3 +119,40 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix of the sources takes."""
     documents, pieces = mix_sources(_table(spark, folder, "documents"))
     return words_taken(documents, pieces).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in compressed token files, as read back from them."""
+    path = work_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), path, tokenizer_file())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen uncorrelated components of each vector, taken on a grid of
+    1/64, where sums are exact."""
+    on_grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = _table(spark, folder, "embeddings").where(is_complete("embedding")).select("vec_id", on_grid.alias("x"))
+    fit = fit_whitening(vectors, "x", 16)
+    n, sums, explained, error = (fit.n, fit.sums.tolist(), (fit.values / fit.trace).tolist(), fit.error) if fit else (0, [], [], 0.0)
+    away = F.zip_with("x", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: total + x)
+    components = whiten(vectors, "x", fit).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("k", "whitened"))
+    return components.select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("k")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of ``docs`` (doc_id, text): their number, the longest
+    one, and checksums of all runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[x].cast("string") for x in ("start", "length", "period")]), F.lit("\n")))
+    found = periodic_runs(docs).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -69,16 +69,31 @@ def slices(batch: pa.RecordBatch, column: int, size: int = SLICE) -> Iterator[pa
         start = stop
 
 
-def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, A-Z read as a-z, and the number of words of each
-    text."""
-    data, ends = text_bytes(column)
+def _begins(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are blank and which begin a word."""
     blank = _blank[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
     inner = ends[1:-1]
     inner = inner[inner < len(data)]
     begins[inner] = ~blank[inner]
+    return blank, begins
+
+
+def word_ranges(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the one after its last; ``ends``: where
+    each text ends, as :func:`text_bytes` gives it."""
+    blank, begins = _begins(data, ends)
+    starts = np.flatnonzero(begins)
+    breaks = np.flatnonzero(np.append(blank | begins, True))
+    return starts, breaks[np.searchsorted(breaks, starts, "right")]
+
+
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, A-Z read as a-z, and the number of words of each
+    text."""
+    data, ends = text_bytes(column)
+    blank, begins = _begins(data, ends)
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(column), np.int64)
