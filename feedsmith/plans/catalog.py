@@ -387,7 +387,7 @@ def stream_view_sql(spark: SparkSession, root: str, namespace: str = RECORDED_NA
     publish_view(decoded, f"df_{topic}", global_view=False)
     result = work_dir(spark, "live-result")
     keep_result(spark.sql(text), result, work_dir(spark, "live-result-checkpoint")).awaitTermination()
-    return spark.read.parquet(result)
+    return read_snapshot(spark, result)
 
 
 def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

@@ -80,3 +80,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, in whatever file system Spark finds it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``, in whatever file system Spark
+    finds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(s.getPath()) for s in place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []]

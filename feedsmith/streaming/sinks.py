@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from feedsmith.operators.cleaning import clean_geo_rows, clean_pin_rows, clean_user_rows
 from feedsmith.schemas import STREAM_SCHEMAS, TOPICS
 from feedsmith.session import path_exists
+from feedsmith.sources.snapshot import delete_version, write_snapshot
 from feedsmith.streaming.decode import decode_records
 from feedsmith.streaming.dedup import exact_dedup
 from feedsmith.streaming.source import topic_records
@@ -183,9 +184,15 @@ def rows_per_key(spark: SparkSession, table_root: str, topics=TOPICS, fmt: str =
 
 def keep_result(query: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Keep the whole result of a streaming aggregate up to date at ``path``:
-    every micro-batch replaces it."""
+    every micro-batch replaces it.  Read it with
+    :func:`feedsmith.sources.snapshot.read_snapshot`; of the versions that a run
+    makes, the last two stay."""
+    made: list[int | None] = []
+
     def replace(batch: DataFrame, _: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(path)
+        made.append(write_snapshot(batch, path, fmt))
+        if len(made) > 2 and made[0] is not None:
+            delete_version(batch.sparkSession, path, made.pop(0))
 
     writer = query.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
