@@ -118,6 +118,22 @@ def parse_record(element: Column | str, schema: StructType) -> Column:
     ])
 
 
+def undeclared_fields(element: Column | str, schema: StructType) -> Column:
+    """The fields of a record that ``schema`` doesn't declare, as a map from
+    name to JSON text; NULL where there are none."""
+    fields = F.from_json(_col(element), "map<string,variant>", DECODE_OPTIONS)
+    others = F.map_filter(fields, lambda name, _: ~name.isin(schema.names))
+    return F.when(F.size(others) > 0, F.transform_values(others, lambda _, value: F.coalesce(F.to_json(value), F.lit("null"))))
+
+
+def declared_since(undeclared: Column | str, schema: StructType) -> Column:
+    """The fields of ``schema`` from what :func:`undeclared_fields` has kept,
+    read as :func:`parse_record` would have read them."""
+    kept = _col(undeclared)
+    pairs = [F.concat(F.to_json(F.lit(name).cast("variant")), F.lit(":"), F.get(F.array(kept[name]), 0)) for name in schema.names]
+    return parse_record(F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}")), schema)
+
+
 def encode_payload(*columns: Column | str) -> Column:
     """A one-record payload: a JSON array holding one object of ``columns``
     by name, NULL written as ``null``."""

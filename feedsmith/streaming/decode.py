@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from feedsmith.functions.payloads import json_array_elements, parse_record, payload_text, topic_name
+from feedsmith.functions.payloads import json_array_elements, parse_record, payload_text, topic_name, undeclared_fields
 from feedsmith.schemas import STREAM_SCHEMAS
 
 # Columns of a record read from a stream.
@@ -43,11 +43,13 @@ def stream_topic(stream_name: str = "stream_name"):
 
 
 def decode_records(records: DataFrame, topic: str, schema: StructType | None = None,
-                   keep: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+                   keep: tuple[str, ...] = RECORD_COLUMNS, undeclared: str | None = None) -> DataFrame:
     """Rows of one topic: the records whose stream name ends in
     ``-<topic>``, one row per payload element with ``element_no`` (from 1)
     and the fields of ``schema`` (the topic's declared stream schema by
-    default); the record columns in ``keep`` are carried along."""
+    default); the record columns in ``keep`` are carried along.  With
+    ``undeclared``, a column of that name holds the fields that ``schema``
+    doesn't declare."""
     schema = schema or STREAM_SCHEMAS[topic]
     mine = records.where(stream_topic("stream_name") == topic)
     exploded = mine.select(
@@ -57,5 +59,7 @@ def decode_records(records: DataFrame, topic: str, schema: StructType | None = N
         *keep,
         (F.col("_pos") + 1).cast("int").alias("element_no"),
         parse_record("_element", schema).alias("_r"),
+        *([undeclared_fields("_element", schema).alias(undeclared)] if undeclared else []),
     )
-    return parsed.select(*keep, "element_no", *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
+    fields = [F.col("_r").getField(f.name).alias(f.name) for f in schema.fields]
+    return parsed.select(*keep, "element_no", *fields, *([undeclared] if undeclared else []))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedsmith.functions.payloads import declared_since
 from feedsmith.operators.cleaning import clean_geo_rows, clean_pin_rows, clean_user_rows
 from feedsmith.schemas import STREAM_SCHEMAS, TOPICS
 from feedsmith.session import path_exists
@@ -157,11 +158,14 @@ def replay_topic(records: DataFrame, topic: str, table_path: str, checkpoint: st
 
 
 def append_decoded(records: DataFrame, topic: str, schema: StructType, table_path: str, checkpoint: str,
-                   name: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                   name: str, fmt: str = "parquet", available_now: bool = True, undeclared: str | None = None) -> StreamingQuery:
     """Append a topic's decoded records (no dedup, no cleaning) to a table.
-    Runs may use a schema with added fields; old rows read them as NULL."""
-    fields = [f.name for f in schema.fields]
-    decoded = decode_records(records, topic, schema, keep=()).select(*fields)
+    Runs may use a schema with added fields; old rows read them as NULL.
+
+    With ``undeclared``, a column of that name keeps the fields that the
+    schema doesn't declare yet, and :func:`read_declared` fills them in for old
+    rows once it does."""
+    decoded = decode_records(records, topic, schema, keep=(), undeclared=undeclared).drop("element_no")
     return _start(decoded, name, table_path, checkpoint, fmt, available_now, None)
 
 
@@ -170,6 +174,17 @@ def read_sink(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).option("mergeSchema", "true").load(path)
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType, undeclared: str, fmt: str = "parquet") -> DataFrame:
+    """The columns of ``schema`` from a table that :func:`append_decoded` has
+    written with ``undeclared``.  A field declared after a row was written
+    comes from what was kept with the row."""
+    stored = read_sink(spark, path, fmt).withColumn("_since", declared_since(undeclared, schema))
+    known = set(stored.columns)
+    return stored.select(*[
+        (F.coalesce(F.col(n), F.col("_since")[n]) if n in known else F.col("_since")[n]).alias(n) for n in schema.names
+    ])
+
+
 def rows_per_key(spark: SparkSession, table_root: str, topics=TOPICS, fmt: str = "parquet") -> DataFrame:
     """Rows per topic and post key over the topic tables."""
     parts = [
