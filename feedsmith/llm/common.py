@@ -15,15 +15,21 @@ from feedsmith.session import work_dir
 #: White space that separates words: space and the control characters 9 to 13.
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared working folder and read back, so that
     later steps neither repeat its work nor depend on the executors that did
-    it."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    it.  The shuffle files of that work go at once instead of some time later."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def release_memory() -> None:
