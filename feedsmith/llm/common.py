@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Callable, Iterator
 from functools import wraps
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.session import work_dir
+from feedsmith.session import delete_folder, work_dir
 
 #: White space that separates words: space and the control characters 9 to 13.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -32,6 +33,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` has made, once nothing
+    reads it any more."""
+    for folder in {os.path.dirname(f) for f in table.inputFiles()}:
+        delete_folder(table.sparkSession, folder)
+
+
 def release_memory() -> None:
     """Return freed memory to the system.  Python workers outlive their tasks,
     and what each stage leaves unused in them would add up."""

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import releasing_memory, stored
+from feedsmith.llm.common import discard, releasing_memory, stored
 from feedsmith.llm.components import connected_components
 from feedsmith.llm.textbytes import hashed_words, mixed, slices
 
@@ -127,6 +127,18 @@ class Blocks:
         return np.concatenate(texts), np.concatenate(keys)
 
 
+def packed(ngrams: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of each hash, as six bytes: enough to tell the n-grams
+    of two texts apart, and a quarter less to shuffle."""
+    return np.ascontiguousarray((ngrams >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    rows = np.zeros((len(data) // 6, 8), np.uint8)
+    rows[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return rows.view("<u8").ravel()
+
+
 def linked_cells(rows: list[np.ndarray], columns: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Cells of the product ``rows`` x ``columns`` (lists of n-gram sets) that
     reach ``similarity``."""
@@ -160,7 +172,7 @@ def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links found by the products in ``tasks`` (task, is_row, node)."""
 
     def product(group: pd.DataFrame) -> pd.DataFrame:
-        arrays = [np.frombuffer(x, np.uint64) for x in group["ngrams"]]
+        arrays = [unpacked(x) for x in group["ngrams"]]
         node, is_row = group["node"].to_numpy(), group["is_row"].to_numpy(bool)
         rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
         if not len(rows) or not len(columns):
@@ -239,7 +251,7 @@ def near_duplicate_groups(
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 1)):
             ngrams, sizes = ngram_sets(*hashed_words(batch.column(1)), words)
-            found = [x.tobytes() for x in np.split(ngrams, sizes.cumsum()[:-1])]
+            found = [x.tobytes() for x in np.split(packed(ngrams), sizes.cumsum()[:-1])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "ngrams"])
 
     keyed = docs.select(
@@ -254,6 +266,9 @@ def near_duplicate_groups(
     # Most keys belong to one text; only the others meet their texts again.
     several = cells.groupBy("key").count().where("count > 1").select("key")
     shared = stored(cells.join(several, "key", "left_semi").select("key", "node"), "shared-blocks")
+    # The keys were most of the table.
+    keys, marks = marks, stored(marks.drop("keys"), "ngram-marks")
+    discard(keys)
     leads = shared.groupBy("key").agg(F.min("node").alias("lead"))
     pairs = shared.join(leads, "key").where("node <> lead").select("node", "lead").distinct()
 
