@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m feedsmith batch   --landed ROOT --snapshot PATH [--reports OUT]
+    python -m feedsmith update  --landed ROOT --store DIR
     python -m feedsmith stages  --landed ROOT --stages DIR --snapshot PATH [--only STAGE]
     python -m feedsmith stream  --source-format FMT --source PATH --namespace NS --tables DIR --checkpoints DIR [--once]
     python -m feedsmith publish --tables-root DIR --landed ROOT --namespace NS
@@ -47,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     batch.add_argument("--reports", help="folder to store each report under its name")
     batch.add_argument("--colocate", action="store_true", help="one shuffle per table, by post key")
 
+    update = sub.add_parser("update", help="add newly landed files to the joined table")
+    update.add_argument("--landed", required=True)
+    update.add_argument("--store", required=True)
+
     stages = sub.add_parser("stages", help="the batch job as load, clean and query stages")
     stages.add_argument("--landed", required=True)
     stages.add_argument("--stages", required=True)
@@ -83,6 +88,10 @@ def main(argv: list[str] | None = None) -> None:
                 df.write.mode("overwrite").parquet(f"{args.reports.rstrip('/')}/{name}")
             else:
                 df.show(truncate=False)
+    elif args.command == "update":
+        from feedsmith.plans.incremental import update_snapshot
+
+        update_snapshot(spark, args.landed, args.store)
     elif args.command == "stages":
         from feedsmith.plans.staged import run_stage, run_stages
 
