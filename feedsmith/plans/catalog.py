@@ -24,6 +24,7 @@ from feedsmith.operators.positions import rows_at_offset
 from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL, explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import delivery, insights, profile, reports
+from feedsmith.plans.audience import audience_in_ranges, summarise_days, year_ranges
 from feedsmith.plans.batch import quarantine_lines
 from feedsmith.plans.history import post_version_history as _versions
 from feedsmith.plans.publish import publish_to_streams, publish_to_topics, read_published_lines
@@ -45,6 +46,7 @@ from feedsmith.sources.views import sql_over_view
 from feedsmith.streaming.decode import decode_records
 from feedsmith.streaming.sinks import keep_result
 from feedsmith.streaming.source import open_stream, publish_view, topic_records
+from feedsmith.streaming.top_tags import top_tags_by_day
 
 def joined_posts(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned, joined table of posts, places and authors (17 columns)."""
@@ -390,6 +392,24 @@ def stream_view_sql(spark: SparkSession, root: str, namespace: str = RECORDED_NA
     return read_snapshot(spark, result)
 
 
+def stream_top_tags_by_day(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Replay the stream of posts into the live list of each day's most used
+    tags, and return its final state."""
+    records = open_stream(spark, "parquet", f"{root.rstrip('/')}/{STREAM_RECORD_TABLE}.parquet*")
+    pins = decode_records(records, "pin", keep=("approximate_arrival_timestamp",))
+    result = work_dir(spark, "top-tags")
+    keep_result(top_tags_by_day(pins, share), result, work_dir(spark, "top-tags-checkpoint")).awaitTermination()
+    return read_snapshot(spark, result)
+
+
+def audience_by_date_range(spark: SparkSession, root: str, ranges=None) -> DataFrame:
+    """Active posters and median followers per inclusive range of post dates
+    (by default every run of whole report years), from stored daily summaries."""
+    days = work_dir(spark, "audience-by-day")
+    write_snapshot(summarise_days(joined_posts(spark, root)), days)
+    return audience_in_ranges(spark, read_snapshot(spark, days), year_ranges(*POST_YEARS) if ranges is None else ranges)
+
+
 def publish_tables_to_streams(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The three source tables as stream records, one per row."""
 

@@ -93,3 +93,10 @@ def found_paths(spark: SparkSession, pattern: str) -> list[str]:
     finds it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return [str(s.getPath()) for s in place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []]
+
+
+def found_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Like :func:`found_paths`, with the size of each in bytes."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []
+    return {str(s.getPath()): s.getLen() for s in found}
