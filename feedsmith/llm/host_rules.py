@@ -1,16 +1,16 @@
 """Quality rules whose verdict also weighs the host a document comes from.
 
 Every document is measured by itself.  Failures are then counted per host
-and rule, and each host's failure rate is shrunk towards the rate of all
-hosts with a beta prior fitted to the hosts, so that a host with three
-documents isn't judged by three documents.  A host whose shrunk rate is too
-high for some rule takes its remaining documents with it.
+and rule, and each host's failure rate is shrunk towards the rate of the
+others with a beta prior fitted to them, so that a host with three documents
+isn't judged by three documents.  A host whose shrunk rate stands out from that
+prior for some rule takes its remaining documents with it.
 
 Built-in Spark functions only."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.llm.common import BLANKS, other_columns, stored, word_array
@@ -18,8 +18,11 @@ from feedsmith.llm.common import BLANKS, other_columns, stored, word_array
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Hosts are rejected when the shrunk share of failing documents passes this.
-MAX_HOST_RATE = 0.6
+#: A host is rejected when its failure rate lies this many standard deviations
+#: above what the other hosts make usual,
+SPREAD = 3.0
+#: and at least this share of its documents fails, after shrinking.
+LEAST_LIMIT = 0.2
 
 #: Host rules by name: a document fails the rule when the condition holds.
 HOST_RULES = {
@@ -104,33 +107,38 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def beta_prior(hosts: DataFrame, failed: str) -> tuple[float, float]:
-    """Parameters of the beta distribution that the hosts' failure rates come
-    from, by their mean and variance.
-
-    The variance that host sizes alone explain is taken off.  With fewer than
-    two hosts, or rates that do not differ, hosts are shrunk by 100 documents'
-    worth of the common rate."""
-    rate = F.col(failed) / F.col("documents")
-    found = hosts.agg(
-        F.sum(failed).alias("failed"), F.sum("documents").alias("documents"), F.count("*").alias("hosts"),
-        F.var_pop(rate).alias("spread"), F.avg(1 / F.col("documents")).alias("small"),
-    ).first()
-    if not found["documents"]:
-        return 1.0, 1.0
-    mean = min(max(found["failed"] / found["documents"], 1e-4), 1 - 1e-4)
-    own = found["spread"] - mean * (1 - mean) * found["small"]
-    weight = min(max(mean * (1 - mean) / own - 1, 2.0), 100.0) if found["hosts"] > 1 and own > 0 else 100.0
-    return mean * weight, (1 - mean) * weight
+def host_rate_and_limit(hosts: DataFrame, failed: str, spread: float) -> tuple[Column, Column]:
+    """A host's failure rate, shrunk by a beta prior, and the rate above which
+    the host stands out from that prior.
+
+    The prior is fitted to all *other* hosts, by the mean and variance of their
+    rates, so that a bad host doesn't widen what counts as usual.  The variance
+    that host sizes alone explain is taken off.  With fewer than two other
+    hosts, or rates that don't differ, the prior weighs 100 documents.  The limit
+    lies ``spread`` standard deviations above the prior's mean, but never below
+    ``LEAST_LIMIT``.  A host without others has no rate."""
+    rate, small = F.col(failed) / F.col("documents"), 1 / F.col("documents")
+    parts = {"failed": F.col(failed), "documents": F.col("documents"), "hosts": F.lit(1), "rates": rate, "squares": rate * rate, "small": small}
+    totals = hosts.agg(*[F.coalesce(F.sum(part).cast("double"), F.lit(0.0)).alias(name) for name, part in parts.items()]).first()
+    others = {name: F.lit(totals[name]) - part for name, part in parts.items()}
+    count = F.when(others["hosts"] > 0, others["hosts"])
+    mean = F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), others["failed"] / F.when(count > 0, others["documents"])))
+    chance = mean * (1 - mean)
+    own = others["squares"] / count - F.pow(others["rates"] / count, F.lit(2)) - chance * others["small"] / count
+    fitted = F.greatest(F.lit(2.0), F.least(F.lit(100.0), chance / F.when(own > 1e-12, own) - 1))
+    weight = F.when((count > 1) & (own > 1e-12), fitted).otherwise(F.lit(100.0))
+    shrunk = F.when(count > 0, (F.col(failed) + mean * weight) / (F.col("documents") + weight))
+    return shrunk, F.greatest(F.lit(LEAST_LIMIT), mean + spread * F.sqrt(chance / (weight + 1)))
 
 
 def judge_by_host(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_rate: float = MAX_HOST_RATE
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", spread: float = SPREAD
 ) -> DataFrame:
     """One row per document: id, host, measures, ``base_failed``, the host's
     worst shrunk failure rate ``host_rate``, and ``kept``.
 
-    Documents without a host form one host of their own.  Repeated rows are
+    Documents without a host form one host of their own.  A sole host isn't
+    judged: its ``host_rate`` is NULL.  Repeated rows are
     judged row by row; an empty table gives an empty result."""
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     marks = stored(measured(own).drop("text"), "host-rules")
@@ -140,12 +148,13 @@ def judge_by_host(
         ),
         "host-failures",
     )
-    shrunk = []
-    for name in HOST_RULES:
-        failed, passed = beta_prior(hosts, name)
-        shrunk.append((F.col(name) + failed) / (F.col("documents") + failed + passed))
-    verdicts = hosts.select(F.col("host").alias("judged"), F.greatest(*shrunk).alias("host_rate"))
+    judged = [host_rate_and_limit(hosts, rule, spread) for rule in HOST_RULES]
+    verdicts = hosts.select(
+        F.col("host").alias("judged"),
+        F.greatest(*[rate for rate, _ in judged]).alias("host_rate"),
+        F.coalesce(F.greatest(*[rate > limit for rate, limit in judged]), F.lit(False)).alias("rejected"),
+    )
     return marks.join(verdicts, F.col("host").eqNullSafe(F.col("judged"))).select(
         "doc_id", "host", *MEASURES, "base_failed", "host_rate",
-        (~F.col("base_failed") & (F.col("host_rate") <= max_rate)).alias("kept"),
+        (~F.col("base_failed") & ~F.col("rejected")).alias("kept"),
     )
