@@ -13,7 +13,7 @@ from feedsmith.operators.cleaning import (
     null_pin_sentinels,
 )
 from feedsmith.operators.joins import clean_and_join_colocated, join_posts
-from feedsmith.operators.positions import number_distinct_keys, rows_at_offset
+from feedsmith.operators.positions import number_distinct_keys, page_by_key, rows_at_offset
 from feedsmith.operators.ranking import rank_in_group, top_k, top_per_group
 from feedsmith.operators.records import explode_records, line_problem, parse_records, split_malformed
 from feedsmith.operators.sampling import aligned_sample, draw_keys
@@ -36,6 +36,7 @@ __all__ = [
     "line_problem",
     "null_pin_sentinels",
     "number_distinct_keys",
+    "page_by_key",
     "parse_records",
     "per_user_max",
     "rank_in_group",

@@ -20,7 +20,7 @@ from feedsmith.functions.text import strip_location_label as _strip
 from feedsmith.functions.times import in_years, parse_local_timestamp, utc_year
 from feedsmith.operators import cleaning, joins
 from feedsmith.operators.cleaning import lenient_int_sql, local_time_sql
-from feedsmith.operators.positions import rows_at_offset
+from feedsmith.operators.positions import page_by_key
 from feedsmith.operators.records import PARSE_USER_RECORDS_SQL, QUARANTINE_SQL, explode_records, parse_records
 from feedsmith.operators.sampling import aligned_sample, draw_keys, sampled_rows
 from feedsmith.plans import delivery, insights, profile, reports
@@ -305,10 +305,8 @@ def aligned_post_sample(spark: SparkSession, root: str, draws: int = 1000, seed:
 def posts_at_offset(spark: SparkSession, root: str, offset: int = 1000, count: int = 1) -> DataFrame:
     """Raw post rows at positions ``offset + 1`` to ``offset + count`` when
     ordered by every column, index first (NULLs first)."""
-
-    pin = read_pin(spark, root)
-    order = [F.col(f"`{c}`").asc_nulls_first() for c in pin.columns]
-    return rows_at_offset(pin, order, offset, count).withColumn("position", F.col("position").cast("bigint"))
+    page = page_by_key(read_pin(spark, root), "index", offset, count)
+    return page.withColumn("position", F.col("position").cast("bigint"))
 
 
 def publish_tables_to_topics(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE,

@@ -1,11 +1,14 @@
 """Aligned sampling, key numbering and offset pages against brute force."""
 
 from collections import Counter
+from random import Random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from feedsmith.operators.positions import number_distinct_keys, rows_at_offset
+from feedsmith.operators import positions
+from feedsmith.operators.positions import number_distinct_keys, page_by_key, rows_at_offset
 from feedsmith.operators.sampling import aligned_sample, draw_keys
 from feedsmith.plans import catalog
 from feedsmith.sources.tables import read_sources
@@ -95,3 +98,20 @@ def test_posts_at_offset_against_reference_sql(spark, sf001):
     got = catalog.posts_at_offset(spark, sf001).collect()
     want = duck_over(sf001).execute(catalog.RAW_TABLE_SQL["posts_at_offset"]).fetchall()
     assert len(got) == 1 and as_bag(got) == as_bag(want)
+
+
+@pytest.mark.parametrize("one_task", [100_000, 10])
+def test_page_by_key_equals_a_sorted_list(spark, monkeypatch, one_task):
+    monkeypatch.setattr(positions, "_ONE_TASK", one_task)
+    draw = Random(4)
+    rows = [(None, "n")] * 30 + [(7, "hot")] * 3000 + [(draw.randrange(-500, 5000), draw.choice("abc")) for _ in range(6000)]
+    df = spark.createDataFrame(rows, "k int, v string").cache()
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    for offset, count in ((0, 5), (25, 10), (30, 1), (700, 3), (3000, 2), (8000, 40), (9025, 10), (10_000, 5), (0, 0)):
+        got = page_by_key(df, "k", offset, count).orderBy("position").collect()
+        assert [(r.k, r.v) for r in got] == ordered[offset : offset + count]
+        assert [r.position for r in got] == list(range(offset + 1, offset + 1 + len(got)))
+    for odd in (df.where("false"), df.where("k IS NULL")):
+        assert page_by_key(odd, "k", 3, 4).count() == min(4, max(0, odd.count() - 3))
+    with pytest.raises(ValueError):
+        page_by_key(df, "k", -1, 4)
