@@ -167,7 +167,9 @@ def mix_sources(
         .withColumn("block", F.coalesce(permuted(F.col("draw") % F.col("blocks"), "blocks", F.xxhash64(F.lit(seed), "source_no", "round")), F.lit(0)))
         .select("source_no", "block", "shard", (F.col("slot_before") + F.col("k")).alias("slot"), "round")
     )
-    pieces = slots.join(cut, ["source_no", "block"]).select("shard", "slot", "round", "doc_row", "start", "length")
+    # Spark takes the slots for as small as the few rows that they come from, and
+    # would broadcast them all.
+    pieces = slots.hint("merge").join(cut, ["source_no", "block"]).select("shard", "slot", "round", "doc_row", "start", "length")
     return known.select("doc_row", "doc_id", "size", "source_size", "target"), pieces
 
 
