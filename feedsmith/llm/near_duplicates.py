@@ -20,15 +20,16 @@ copies are listed anywhere."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.llm.common import discard, releasing_memory, stored
+from feedsmith.llm.common import discard, releasing_memory, stored, stored_bytes
 from feedsmith.llm.components import connected_components
 from feedsmith.llm.textbytes import hashed_words, mixed, slices
 
@@ -43,6 +44,11 @@ TILE = 2048
 CLASSES, KEY_BITS = 32, 48
 #: Columns are a 64-bit hash; the product runs over this many stretches of them.
 STRETCHES = 4
+#: Steps that shuffle several times what they read go over larger tables in so
+#: many passes, one after another, so that only one pass is on disk at a time.
+PASSES = 2
+#: Bytes of a table that one pass takes at once.
+ONE_PASS = 64 << 20
 
 
 def ngram_sets(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +174,14 @@ def linked_cells(rows: list[np.ndarray], columns: list[np.ndarray], similarity:
     return out
 
 
+def in_passes(source: DataFrame, by: Column, step: Callable[[Column], DataFrame], name: str) -> DataFrame:
+    """The stored results of ``step`` for each part of the work.  ``step`` takes
+    the condition that picks a part by the hash ``by``; the size of the stored
+    table ``source`` decides whether there are several."""
+    passes = PASSES if stored_bytes(source) > ONE_PASS else 1
+    return reduce(DataFrame.union, [stored(step(F.pmod(by, F.lit(passes)) == i), name) for i in range(passes)])
+
+
 def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links found by the products in ``tasks`` (task, is_row, node)."""
 
@@ -180,7 +194,11 @@ def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         found = linked_cells([arrays[i] for i in rows], [arrays[i] for i in columns], similarity)
         return pd.DataFrame([(node[rows[r]], node[columns[c]]) for r, c in found], columns=["a", "b"], dtype="int64")
 
-    return tasks.join(sets, "node").groupBy("task").applyInPandas(product, "a long, b long").where("a <> b").distinct()
+    def found(part: Column) -> DataFrame:
+        dealt = tasks.where(part).join(sets, "node")
+        return dealt.groupBy("task").applyInPandas(product, "a long, b long").where("a <> b").distinct()
+
+    return in_passes(sets, F.xxhash64("task"), found, "product-links")
 
 
 def _star_tasks(pairs: DataFrame) -> DataFrame:
@@ -259,16 +277,19 @@ def near_duplicate_groups(
         F.col(text_col).alias("text"),
     )
     marks = stored(keyed.select("doc_id", "text_key", "text").mapInArrow(mark, marked), "ngram-marks")
-    first = marks.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("text_key", "doc_id")).alias("first"), F.first("keys").alias("keys")
-    )
-    cells = first.select("node", F.explode("keys").alias("key"))
-    # Most keys belong to one text; only the others meet their texts again.
-    several = cells.groupBy("key").count().where("count > 1").select("key")
-    shared = stored(cells.join(several, "key", "left_semi").select("key", "node"), "shared-blocks")
+    blocks_of = stored(marks.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys")), "text-blocks")
     # The keys were most of the table.
     keys, marks = marks, stored(marks.drop("keys"), "ngram-marks")
     discard(keys)
+
+    def shared_blocks(part: Column) -> DataFrame:
+        cells = blocks_of.select("node", F.explode("keys").alias("key")).where(part)
+        # Most keys belong to one text; only the others meet their texts again.
+        several = cells.groupBy("key").count().where("count > 1").select("key")
+        return cells.join(several, "key", "left_semi").select("key", "node")
+
+    shared = in_passes(blocks_of, F.xxhash64("key"), shared_blocks, "shared-blocks")
+    discard(blocks_of)
     leads = shared.groupBy("key").agg(F.min("node").alias("lead"))
     pairs = shared.join(leads, "key").where("node <> lead").select("node", "lead").distinct()
 
@@ -284,7 +305,7 @@ def near_duplicate_groups(
         picked.select("node", "text").mapInArrow(collect_sets, "node long, ngrams binary"),
         "ngram-sets",
     )
-    links = stored(_links(_star_tasks(pairs), sets, similarity), "star-links")
+    links = _links(_star_tasks(pairs), sets, similarity)
 
     # Blocks that still hold several groups.
     groups = connected_components(links)
@@ -306,6 +327,7 @@ def near_duplicate_groups(
     # Two texts alone have been compared already.
     larger = members.groupBy("cluster").count().where("count > 2")
     more = _links(_tile_tasks(stored(members.join(larger, "cluster", "left_semi"), "clusters")), sets, similarity)
+    discard(sets)
 
     groups = connected_components(links.union(more))
     named = marks.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
