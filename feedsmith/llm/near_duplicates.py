@@ -12,8 +12,10 @@ Only few of its cells can reach the wanted similarity, so:
    counts add up over stretches of columns, and a pair is dropped once the
    sizes show that it can no longer reach the bound.  Rows that end up linked
    need no further comparison with each other.
-4. Where a block still holds texts of several groups, all rows outside the
-   largest group are multiplied with all others, in tiles of bounded size.
+4. Where the other texts of a block still belong to several groups, all rows
+   outside the largest group are multiplied with all others, in tiles of
+   bounded size.  The first text has met them all and takes no more part, so
+   blocks of two texts are done and tie no others together.
 
 Links become groups by connected components.  No pairs within a group of
 copies are listed anywhere."""
@@ -183,12 +185,13 @@ def in_passes(source: DataFrame, by: Column, step: Callable[[Column], DataFrame]
 
 
 def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links found by the products in ``tasks`` (task, is_row, node)."""
+    """Links found by the products in ``tasks`` (task, is_row, is_column, node)."""
+    tasks = stored(tasks, "product-tasks")
 
     def product(group: pd.DataFrame) -> pd.DataFrame:
         arrays = [unpacked(x) for x in group["ngrams"]]
-        node, is_row = group["node"].to_numpy(), group["is_row"].to_numpy(bool)
-        rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+        node = group["node"].to_numpy()
+        rows, columns = (np.flatnonzero(group[side].to_numpy(bool)) for side in ("is_row", "is_column"))
         if not len(rows) or not len(columns):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         found = linked_cells([arrays[i] for i in rows], [arrays[i] for i in columns], similarity)
@@ -205,14 +208,14 @@ def _star_tasks(pairs: DataFrame) -> DataFrame:
     """One product per first text and ``TILE`` of its candidates."""
     tiles = pairs.groupBy("lead").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     dealt = pairs.join(tiles, "lead").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    return dealt.select(F.struct("lead", "tile").alias("task"), F.lit(True).alias("is_row"), "node").union(
-        dealt.select(F.struct("lead", "tile").alias("task"), F.lit(False), "lead").distinct()
-    )
+    task, yes, no = F.struct("lead", "tile").alias("task"), F.lit(True), F.lit(False)
+    return dealt.select(task, yes.alias("is_row"), no.alias("is_column"), "node").union(dealt.select(task, no, yes, "lead").distinct())
 
 
 def _tile_tasks(members: DataFrame) -> DataFrame:
     """Products of all nodes outside a cluster's largest group with all its
-    nodes.  ``members``: cluster, node, component."""
+    nodes.  ``members``: cluster, node, component.  A node that is both a row
+    and a column of a product is sent to it once."""
     sizes = members.groupBy("cluster", "component").count()
     largest = sizes.groupBy("cluster").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"), F.max("count").alias("most")
@@ -228,7 +231,9 @@ def _tile_tasks(members: DataFrame) -> DataFrame:
         known.where("component <> largest").withColumn("r", F.pmod(F.xxhash64("node"), "row_tiles")).withColumn("c", spread("column_tiles"))
     )
     columns = known.withColumn("c", F.pmod(F.xxhash64("node", F.lit(1)), "column_tiles")).withColumn("r", spread("row_tiles"))
-    return rows.select(task, F.lit(True).alias("is_row"), "node").union(columns.select(task, F.lit(False), "node"))
+    yes, no = F.lit(True), F.lit(False)
+    sides = rows.select(task, yes.alias("is_row"), no.alias("is_column"), "node").union(columns.select(task, no, yes, "node"))
+    return sides.groupBy("task", "node").agg(F.bool_or("is_row").alias("is_row"), F.bool_or("is_column").alias("is_column"))
 
 
 def near_duplicate_groups(
@@ -290,7 +295,7 @@ def near_duplicate_groups(
 
     shared = in_passes(blocks_of, F.xxhash64("key"), shared_blocks, "shared-blocks")
     discard(blocks_of)
-    leads = shared.groupBy("key").agg(F.min("node").alias("lead"))
+    leads = shared.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("texts"))
     pairs = shared.join(leads, "key").where("node <> lead").select("node", "lead").distinct()
 
     wanted = (
@@ -307,9 +312,10 @@ def near_duplicate_groups(
     )
     links = _links(_star_tasks(pairs), sets, similarity)
 
-    # Blocks that still hold several groups.
+    # Blocks that still hold several groups, without the first texts.
     groups = connected_components(links)
-    grouped = shared.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unmet = stored(shared.join(leads.where("texts > 2"), "key").where("node <> lead").select("key", "node"), "unmet")
+    grouped = unmet.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     # Clusters of blocks that share groups; texts meet within a size class only.
     size_class = F.pmod("key", F.lit(CLASSES))
@@ -324,9 +330,7 @@ def near_duplicate_groups(
         undecided.select("node", "component", "a").distinct()
         .join(clusters.select(F.col("node").alias("a"), F.col("component").alias("cluster")), "a").drop("a")
     )
-    # Two texts alone have been compared already.
-    larger = members.groupBy("cluster").count().where("count > 2")
-    more = _links(_tile_tasks(stored(members.join(larger, "cluster", "left_semi"), "clusters")), sets, similarity)
+    more = _links(_tile_tasks(stored(members, "clusters")), sets, similarity)
     discard(sets)
 
     groups = connected_components(links.union(more))
