@@ -11,12 +11,14 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from threading import Lock, Timer
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,14 @@ from feedsmith.llm.common import release_memory, stored
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Documents tokenised at a time, and partitions whose leftovers are merged together.
-BATCH, MERGED = 256, 16
+BATCH, MERGED = 1024, 16
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        return bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
 
 
 class WordTokens:
@@ -43,6 +52,7 @@ class WordTokens:
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.plain = self._without_rules(tokenizer)
         suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
@@ -50,6 +60,21 @@ class WordTokens:
         self.used, self.later = Lock(), None
         self.forget()
 
+    @staticmethod
+    def _without_rules(tokenizer):
+        """For lower-case words of Latin-1 letters, on which the usual rules for
+        normalising and splitting have no effect but take much of the time, a
+        tokenizer with the same vocabulary that skips them.  None where
+        ``tokenizer`` has other rules."""
+        parts = json.loads(tokenizer.to_str())
+        normalizers, splitters = ((parts[x] or {}).get(y, []) for x, y in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+        blanks = [x["pattern"] for x in normalizers if x["type"] == "Replace"]
+        usual = sorted(x["type"] for x in normalizers) == ["Lowercase", "NFC", "Replace"] and blanks == [{"Regex": r"\s+"}]
+        if not usual or [x["type"] for x in splitters] != ["Split", "ByteLevel"] or r"[\p{L}]+" not in splitters[0]["pattern"].get("Regex", ""):
+            return None
+        splitters = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, splitters[1]]}
+        return type(tokenizer).from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": splitters, "added_tokens": []}))
+
     def keep(self) -> None:
         """A task begins: the words stay."""
         if self.later:
@@ -78,9 +103,11 @@ class WordTokens:
     def _joined(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """As :meth:`_each`, for words of letters: many are tokenised as one
         text and told apart by the tokens that end a word."""
-        parts = [words[i : i + self.JOINED] for i in range(0, len(words), self.JOINED)]
-        for part, e in zip(parts, self.tokenizer.encode_batch_fast([" ".join(x) for x in parts], add_special_tokens=False)):
-            ids = np.array(e.ids, "<u4")
+        for part in (words[i : i + self.JOINED] for i in range(0, len(words), self.JOINED)):
+            text, tokenizer = " ".join(part), self.tokenizer
+            if self.plain and _is_latin(text):
+                text, tokenizer = text.lower(), self.plain
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             last = np.flatnonzero(self.ends_word[ids])
             # Rare letters are normalised to more than one word.
             yield (ids, np.diff(last, prepend=-1)) if len(last) == len(part) else self._each(part)
@@ -114,19 +141,22 @@ class WordTokens:
             return self._encode(texts)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [x.split(" ") for x in texts]
-        every = [w for x in words for w in x]
-        new = list(set(every).difference(self.rows))
-        if len(self.rows) + len(new) > self.REMEMBERED:
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        every = split.flatten().dictionary_encode()
+        words = every.dictionary.to_numpy(zero_copy_only=False)
+        row = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        if len(self.rows) + (row < 0).sum() > self.REMEMBERED:
             self.forget()
-            new = list(set(every))
+            row[:] = -1
+        new = words[row < 0].tolist()
+        row[row < 0] = np.arange(len(self.rows), len(self.rows) + len(new))
         if new:
             ids, counts = self._tokenised(new)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + counts.cumsum()])
-        ids, count = self._picked(self.ids, self.ends, np.fromiter(map(self.rows.__getitem__, every), np.int64, len(every)))
-        return np.split(ids, count.cumsum()[np.cumsum([len(x) for x in words])[:-1] - 1])
+        ids, count = self._picked(self.ids, self.ends, row[every.indices.to_numpy()])
+        return np.split(ids, count.cumsum()[split.value_lengths().to_numpy().cumsum()[:-1] - 1])
 
 
 @lru_cache(maxsize=1)
