@@ -7,7 +7,10 @@ Only few of its cells can reach the wanted similarity, so:
 1. Texts with equal n-gram sets become one row.
 2. The columns are cut into so many blocks that two similar texts must agree
    on a whole block (they differ in fewer n-grams than there are blocks).
-   Texts that agree on a block are candidates.
+   Texts that agree on a block are candidates.  Unrelated texts often agree on
+   one, and more so the more there are; most are told apart by outlines, which
+   say how many n-grams lie in each part of the columns.  Only the others are
+   multiplied, so that few n-gram sets are moved.
 3. Each candidate row is multiplied with the first text of its block.  The
    counts add up over stretches of columns, and a pair is dropped once the
    sizes show that it can no longer reach the bound.  Rows that end up linked
@@ -39,6 +42,8 @@ from feedsmith.llm.textbytes import hashed_words, mixed, slices
 CLASS_RATIO = 1.4
 #: Up to this many blocks, texts must agree on two of them.
 PAIRED_BLOCKS = 12
+#: N-grams in a part of an outline, on average and at most.  One byte counts them.
+PART = 8
 #: Rows on either side of one product.
 TILE = 2048
 #: Low bits of a key that tell its size class, and all bits of one: keys are most
@@ -147,6 +152,29 @@ def unpacked(data: bytes) -> np.ndarray:
     return rows.view("<u8").ravel()
 
 
+def outlines(ngrams: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """How many n-grams of each text lie in each of so many equal parts of the
+    columns that there are few in any; the number of parts is a power of two.
+    ``ngrams``: sets of all texts, ``sizes`` by text."""
+    parts = 1 << np.ceil(np.log2(np.maximum(sizes, PART) / PART)).astype(np.int64)
+    ends = parts.cumsum()
+    part = ((ngrams >> np.uint64(32)) * np.repeat(parts, sizes).astype(np.uint64)) >> np.uint64(32)
+    counts = np.bincount(np.repeat(ends - parts, sizes) + part.astype(np.int64), minlength=parts.sum())
+    return [x.tobytes() for x in np.split(counts.astype(np.uint8), ends[:-1])]
+
+
+def aligned(found: list[bytes]) -> np.ndarray:
+    """Outlines as rows of a matrix, with as many parts as the shortest has."""
+    n = min(map(len, found))
+    return np.stack([np.frombuffer(x, np.uint8).reshape(n, -1).sum(axis=1, dtype=np.int32) for x in found])
+
+
+def may_link(row: np.ndarray, columns: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the text with outline ``row`` can reach ``similarity`` with each
+    of those in ``columns``: they share no more than the smaller count of each part."""
+    return np.minimum(row, columns).sum(axis=1) >= (row.sum() + columns.sum(axis=1)) * similarity / (1 + similarity) - 1e-6
+
+
 def linked_cells(rows: list[np.ndarray], columns: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Cells of the product ``rows`` x ``columns`` (lists of n-gram sets) that
     reach ``similarity``."""
@@ -186,8 +214,6 @@ def in_passes(source: DataFrame, by: Column, step: Callable[[Column], DataFrame]
 
 def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links found by the products in ``tasks`` (task, is_row, is_column, node)."""
-    tasks = stored(tasks, "product-tasks")
-
     def product(group: pd.DataFrame) -> pd.DataFrame:
         arrays = [unpacked(x) for x in group["ngrams"]]
         node = group["node"].to_numpy()
@@ -204,6 +230,36 @@ def _links(tasks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return in_passes(sets, F.xxhash64("task"), found, "product-links")
 
 
+def _promising_pairs(pairs: DataFrame, outlined: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (node, lead) that can link by their outlines."""
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
+        both = (aligned([x, y]) for x, y in zip(a, b))
+        return pd.Series([bool(may_link(x[0], x[1:], similarity)[0]) for x in both], dtype=bool)
+
+    leads = outlined.select(F.col("node").alias("lead"), F.col("outline").alias("lead_outline"))
+    return pairs.join(outlined, "node").join(leads, "lead").where(possible("outline", "lead_outline")).select("node", "lead")
+
+
+def _promising_tiles(tasks: DataFrame, outlined: DataFrame, similarity: float) -> DataFrame:
+    """``tasks`` (with each node's component) without nodes that can't link, by
+    their outlines, to any of another component in the same product."""
+    names = [c for c in tasks.columns if c != "component"]
+
+    def promising(group: pa.Table) -> pa.Table:
+        component, is_row, is_column = (group[x].to_numpy() for x in ("component", "is_row", "is_column"))
+        counts, keep = aligned(group["outline"].to_pylist()), np.zeros(len(group), bool)
+        columns = np.flatnonzero(is_column)
+        others = counts[columns]
+        for row in np.flatnonzero(is_row):
+            met = columns[may_link(counts[row], others, similarity) & (component[columns] != component[row])]
+            keep[met] = True
+            keep[row] |= len(met) > 0
+        return group.select(names).filter(pa.array(keep))
+
+    return tasks.join(outlined, "node").groupBy("task").applyInArrow(promising, tasks.select(names).schema)
+
+
 def _star_tasks(pairs: DataFrame) -> DataFrame:
     """One product per first text and ``TILE`` of its candidates."""
     tiles = pairs.groupBy("lead").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
@@ -232,8 +288,8 @@ def _tile_tasks(members: DataFrame) -> DataFrame:
     )
     columns = known.withColumn("c", F.pmod(F.xxhash64("node", F.lit(1)), "column_tiles")).withColumn("r", spread("row_tiles"))
     yes, no = F.lit(True), F.lit(False)
-    sides = rows.select(task, yes.alias("is_row"), no.alias("is_column"), "node").union(columns.select(task, no, yes, "node"))
-    return sides.groupBy("task", "node").agg(F.bool_or("is_row").alias("is_row"), F.bool_or("is_column").alias("is_column"))
+    sides = rows.select(task, yes.alias("is_row"), no.alias("is_column"), "node", "component").union(columns.select(task, no, yes, "node", "component"))
+    return sides.groupBy("task", "node", "component").agg(F.bool_or("is_row").alias("is_row"), F.bool_or("is_column").alias("is_column"))
 
 
 def near_duplicate_groups(
@@ -249,7 +305,7 @@ def near_duplicate_groups(
     group that has another id.  Repeated rows keep their number; other columns
     are ignored."""
     blocks = Blocks(similarity)
-    marked = "doc_id long, n_shingles long, node long, text_key string, keys array<long>"
+    marked = "doc_id long, n_shingles long, node long, text_key string, keys array<long>, outline binary"
 
     @releasing_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,8 +322,9 @@ def near_duplicate_groups(
                 [
                     batch.column(0), pa.array(sizes.astype(np.int64)),
                     pa.array(mixed(total).view(np.int64), mask=sizes == 0), batch.column(1), pa.ListArray.from_arrays(ends, keys),
+                    pa.array(outlines(ngrams, sizes), pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "node", "text_key", "keys"],
+                names=["doc_id", "n_shingles", "node", "text_key", "keys", "outline"],
             )
 
     @releasing_memory
@@ -282,10 +339,12 @@ def near_duplicate_groups(
         F.col(text_col).alias("text"),
     )
     marks = stored(keyed.select("doc_id", "text_key", "text").mapInArrow(mark, marked), "ngram-marks")
-    blocks_of = stored(marks.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys")), "text-blocks")
+    known = marks.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.first("outline").alias("outline"))
+    blocks_of = stored(known, "text-blocks")
     # The keys were most of the table.
-    keys, marks = marks, stored(marks.drop("keys"), "ngram-marks")
+    keys, marks = marks, stored(marks.drop("keys", "outline"), "ngram-marks")
     discard(keys)
+    outlined = stored(blocks_of.select("node", "outline"), "text-outlines")
 
     def shared_blocks(part: Column) -> DataFrame:
         cells = blocks_of.select("node", F.explode("keys").alias("key")).where(part)
@@ -298,19 +357,26 @@ def near_duplicate_groups(
     leads = shared.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("texts"))
     pairs = shared.join(leads, "key").where("node <> lead").select("node", "lead").distinct()
 
-    wanted = (
-        marks.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("first"))
-        .join(shared.select("node").distinct(), "node", "left_semi")
-        .select("node", F.col("first.text_key").alias("wanted_key"), F.col("first.doc_id").alias("wanted_id"))
-    )
-    picked = keyed.join(
-        wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
-    ).dropDuplicates(["node"])
-    sets = stored(
-        picked.select("node", "text").mapInArrow(collect_sets, "node long, ngrams binary"),
-        "ngram-sets",
-    )
-    links = _links(_star_tasks(pairs), sets, similarity)
+    def compared(tasks: DataFrame) -> DataFrame:
+        """Links between the texts that meet in ``tasks``, whose n-gram sets are
+        collected for it."""
+        tasks = stored(tasks, "promising-tasks")
+        wanted = (
+            marks.where("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("first"))
+            .join(tasks.select("node").distinct(), "node", "left_semi")
+            .select("node", F.col("first.text_key").alias("wanted_key"), F.col("first.doc_id").alias("wanted_id"))
+        )
+        picked = keyed.join(
+            wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+        ).dropDuplicates(["node"])
+        sets = stored(picked.select("node", "text").mapInArrow(collect_sets, "node long, ngrams binary"), "ngram-sets")
+        links = _links(tasks, sets, similarity)
+        discard(sets)
+        return links
+
+    # Stored, as their number by first text is needed too.
+    promising = stored(_promising_pairs(pairs, outlined, similarity), "promising-pairs")
+    links = compared(_star_tasks(promising))
 
     # Blocks that still hold several groups, without the first texts.
     groups = connected_components(links)
@@ -330,8 +396,8 @@ def near_duplicate_groups(
         undecided.select("node", "component", "a").distinct()
         .join(clusters.select(F.col("node").alias("a"), F.col("component").alias("cluster")), "a").drop("a")
     )
-    more = _links(_tile_tasks(stored(members, "clusters")), sets, similarity)
-    discard(sets)
+    tiles = stored(_tile_tasks(stored(members, "clusters")), "product-tasks")
+    more = compared(_promising_tiles(tiles, outlined, similarity))
 
     groups = connected_components(links.union(more))
     named = marks.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
