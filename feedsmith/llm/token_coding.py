@@ -1,99 +1,124 @@
 """Compression of token ids by an adaptive range coder.
 
-Every id is predicted three ways: as the one that last followed the two ids
-before it (order 2), as the one that last followed the id before it (order 1),
+Every id is predicted three ways: as the one that lately followed the two ids
+before it (order 2), as the one that lately followed the id before it (order 1),
 and by how often ids of its kind have occurred (order 0).  How much each
 prediction counts is learned as well, from how often it was right when it had
-been right as often as now.  The mixed prediction drives an arithmetic coder.
+been right as often as now.  The mixed prediction drives an asymmetric numeral
+system, a range coder that decodes without divisions.
 
 Blocks start from nothing and are coded independently of each other, so each
 can be read alone.  That also allows to code many blocks side by side, one id
-of each at a time, with array operations."""
+of each at a time, with array operations.  What is likely is worked out anew
+after some of the ids only, most often at the start of a block."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 
 #: Ids of a block.
 BLOCK = 2048
-#: Places of the tables that tell which id followed.
+#: Places of each table that tells which id followed.
 SLOTS = 512
 #: Ids are below this.
 ID_LIMIT = 1 << 22
-#: Bits within the widest kind of ids; see :func:`kinds`.
-WIDEST = 20
-_WORD, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
+#: Ids after which the likelihoods are worked out anew.
+RENEWED = (16, 48, 112, 240, 400, 640, 1024)
+#: Likelihoods are shares of two to this power.
+SCALE = 11
+#: Combinations of how sure order 2 and order 1 are.
+CASES = 4
+#: Steps whose array operations are done at once, few enough for the processor's cache.
+STEPS = 16
 
+# A symbol says that order 2 was right (0), order 1 was (1), or the id's kind (from 2).
+_KIND = np.arange(-2, 81)
+_WIDTH = np.maximum(_KIND, 0) >> 2
+_FIRST = np.where(_KIND < 0, 0, (4 + _KIND % 4 << _WIDTH) - 4)
+_WIDTH = _WIDTH.astype(np.uint64)
+_INNER = (np.uint64(1) << _WIDTH) - np.uint64(1)
+_SCALE, _WORD, _LEAST = np.uint64(SCALE), np.uint64(32), np.uint64(1 << 31)
 
-def kinds(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The kind of each id and the bits that tell ids of that kind apart.  An
-    id's kind is its size: four kinds between a power of two and the next."""
-    wide = np.maximum(np.frexp(ids.astype(np.float64))[1] - 3, 0)
-    return 4 * wide + (ids >> wide), wide
 
+def kinds(ids: np.ndarray) -> np.ndarray:
+    """The kind of each id, which is its size: four kinds between a power of
+    two and the next, as in the upper bits of a floating-point number."""
+    return ((ids + 4).astype(np.float32).view(np.int32) >> 21) - 516
 
-N_KINDS = 4 * WIDEST + 4
-_WIDTH = np.maximum(np.arange(N_KINDS) // 4 - 1, 0)
-_FIRST = np.where(np.arange(N_KINDS) < 8, np.arange(N_KINDS), (4 + np.arange(N_KINDS) % 4) << _WIDTH)
 
+def _stages(length: int) -> list[tuple[int, int]]:
+    """Spans of a block within which the likelihoods stay the same."""
+    ends = [x for x in RENEWED if x < length] + [length]
+    return list(zip([0, *ends], ends))
 
-class Predictions:
-    """What the ids so far say about the next one, for ``n`` blocks."""
 
-    def __init__(self, n: int, n_kinds: int):
-        self.follower = np.full((2, n * SLOTS), -1, np.int32)
-        self.right = np.zeros((2, n * SLOTS), np.uint8)
-        # Order 2 right, order 1 right, neither: by how often each was right lately.
-        self.trust = np.tile(np.array([1, 1, 2], np.int64), (n * 16, 1))
-        self.of_kind = np.ones((n, n_kinds), np.int64)
-        self.last = np.zeros((2, n), np.int64)
-        self.row = np.arange(n)
-
-    def next(self, m: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the first ``m`` blocks, the ids that order 2 and order 1 expect,
-        and the counts that weigh them against order 0."""
-        one, two = self.last[0, :m], self.last[1, :m]
-        base = self.row[:m] * SLOTS
-        self.at = np.stack([base + (one * 40503 + two * 30011 >> 4) % SLOTS, base + one % SLOTS])
-        order = np.arange(2)[:, None]
-        self.expected, self.sure = self.follower[order, self.at], self.right[order, self.at]
-        self.case = self.row[:m] * 16 + self.sure[0] * 4 + self.sure[1]
-        return self.expected, self.trust[self.case]
-
-    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
-        """Take note of the ids that came; ``event``: 0 and 1 where order 2 or
-        order 1 foretold them, else 2."""
-        m, order = len(ids), np.arange(2)[:, None]
-        self.trust[self.case, event] += 2
-        hit = self.expected == ids
-        self.follower[order, self.at] = np.where(hit | (self.sure > 1), self.expected, ids)
-        self.right[order, self.at] = np.where(hit, np.minimum(self.sure + 1, 3), self.sure // 2)
-        self.last[1, :m], self.last[0, :m] = self.last[0, :m], ids
-
-
-class Coder:
-    """Intervals of ``n`` arithmetic codes, 64 bits wide and without carries."""
+class Followers:
+    """Which ids followed which in each of ``n`` blocks.
 
-    def __init__(self, n: int):
-        self.low, self.range = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
+    An entry is four times the id, plus how sure it is: 0 for none yet, 1 for
+    one seen, up to 3 for one that was right time and again."""
 
-    def narrow(self, rows: np.ndarray, unit: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Go on to the part of ``size`` units after the ``first`` ones.
-        Returns the rows whose upper 32 bits are settled by it, and these."""
-        low, width = self.low[rows] + unit * first.astype(np.uint64), unit * size.astype(np.uint64)
-        full = width < np.uint64(1 << 32)
-        # What would still need a carry is cut off.
-        short = full & ((low ^ (low + width - np.uint64(1))) >> _WORD > 0)
-        width = np.where(short, (~low & _LOW) + np.uint64(1), width)
-        settled = (low >> _WORD)[full]
-        self.low[rows], self.range[rows] = np.where(full, low << _WORD, low), np.where(full, width << _WORD, width)
-        return rows[full], settled
+    _SURER = np.array([1, 2, 3, 3, 1], np.int32)
 
+    def __init__(self, n: int):
+        # Blocks lie side by side, as the same few ids are frequent in most.
+        self.n, self.table = n, np.zeros(2 * SLOTS * n, np.int32)
+        self.base = np.concatenate([np.arange(n), np.arange(n) + SLOTS * n])
+        self.at, self.slot, self.last = self.base.copy(), np.zeros((2, n), np.int32), np.zeros(n, np.int32)
+
+    def expected(self) -> np.ndarray:
+        """The entries of order 2 and order 1 for the next id."""
+        return self.table.take(self.at, mode="clip").reshape(2, -1)
+
+    def learn(self, expected: np.ndarray, ids: np.ndarray) -> None:
+        """Take note of the ids that came."""
+        new = ids << 2
+        change = expected ^ new  # below 4 where the entry was right
+        entry = self._SURER.take(np.minimum(change, 4), mode="clip") | new
+        np.copyto(entry, expected - 1, where=(change > 3) & (expected & 3 > 1))
+        self.table[self.at] = entry.reshape(-1)
+        np.multiply(ids, 37, out=self.slot[0])
+        self.slot[0] += self.last
+        self.slot[1] = ids
+        self.slot &= SLOTS - 1
+        np.multiply(self.slot.reshape(-1), self.n, out=self.at)
+        self.at += self.base
+        self.last = ids
+
+
+class Likelihoods:
+    """How likely each symbol is in each of ``n`` blocks and each case."""
 
-def _kind_bits(n_kinds: int) -> int:
-    return int(_WIDTH[n_kinds - 1])
+    def __init__(self, n: int, n_kinds: int):
+        self.seen = np.zeros((n, CASES, n_kinds + 2), np.int64)
+        self.symbols = np.tile(np.arange(n_kinds + 2, dtype=np.uint8), n * CASES)
+        self.rows = np.arange(n) * CASES
+
+    def row(self, expected: np.ndarray) -> np.ndarray:
+        """Block and case, for entries of order 2 and order 1."""
+        return self.rows + ((expected[..., 0, :] & 2) + (expected[..., 1, :] >> 1 & 1))
+
+    def learn(self, places: np.ndarray) -> None:
+        """Take note of symbols, given as places in the flat table."""
+        self.seen += np.bincount(places.ravel(), minlength=self.seen.size).reshape(self.seen.shape)
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The size of each symbol's share, at least 1, and where it begins."""
+        kind = 4 * self.seen[:, :, 2:].sum(axis=1) + 1
+        total = kind.sum(axis=1)[:, None]
+        right, wrong = 2 * self.seen[:, :, :2] + 1, 2 * self.seen[:, :, 2:].sum(axis=2) + 2
+        whole, room = (right.sum(axis=2) + wrong) * total, (1 << SCALE) - self.seen.shape[2]
+        size = np.empty(self.seen.shape, np.int64)
+        size[:, :, :2] = right * (total * room)[:, :, None] // whole[:, :, None]
+        np.multiply(kind[:, None], ((wrong * room << 20) // whole)[:, :, None], out=size[:, :, 2:])
+        size[:, :, 2:] >>= 20
+        size += 1
+        size = size.reshape(-1, size.shape[2])
+        size[np.arange(len(size)), size.argmax(axis=1)] += (1 << SCALE) - size.sum(axis=1)
+        return size.reshape(-1), (size.cumsum(axis=1) - size).reshape(-1)
 
 
 def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> list[tuple[int, int, int, bytes]]:
@@ -103,97 +128,97 @@ def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> list[tuple[int, int, i
         return []
     if ids.max() >= ID_LIMIT:
         raise ValueError(f"token ids must be below {ID_LIMIT}")
-    ids = ids.astype(np.int64)
-    n = -(-len(ids) // block)
-    padded = np.zeros(n * block, np.int64)
-    padded[: len(ids)] = ids
-    padded = padded.reshape(n, block)
-    lengths = np.full(n, block)
-    lengths[-1] = len(ids) - (n - 1) * block
-    n_kinds = int(kinds(ids.max()[None])[0][0]) + 1
-    bits = _kind_bits(n_kinds)
-    known, coder = Predictions(n, n_kinds), Coder(n)
-    words, written = np.zeros((n, 2 * block + 2), "<u4"), np.zeros(n, np.int64)
-
-    def put(rows: np.ndarray, settled: np.ndarray) -> None:
-        words[rows, written[rows]] = settled
-        written[rows] += 1
-
-    kind, wide = kinds(padded)
-    for t in range(int(lengths.max())):
-        m = n if t < lengths[-1] else n - 1
-        x, rows = padded[:m, t], known.row[:m]
-        expected, trust = known.next(m)
-        event = np.where(expected[0] == x, 0, np.where(expected[1] == x, 1, 2))
-        before = np.where(event == 0, 0, np.where(event == 1, trust[:, 0], trust[:, 0] + trust[:, 1]))
-        put(*coder.narrow(rows, coder.range[:m] // trust.sum(axis=1).astype(np.uint64), before, trust[rows, event]))
-        new = np.flatnonzero(event == 2)
-        if len(new):
-            k, w, counts = kind[new, t], wide[new, t], known.of_kind[new]
-            upto = counts.cumsum(axis=1)
-            size = counts[np.arange(len(new)), k]
-            first = (upto[np.arange(len(new)), k] - size << bits) + ((x[new] - _FIRST[k]) * size << (bits - w))
-            put(*coder.narrow(new, coder.range[new] // (upto[:, -1] << bits).astype(np.uint64), first, size << (bits - w)))
-            known.of_kind[new, k] += 1
-        known.learn(x, event)
-    for upper in (coder.low >> _WORD, coder.low & _LOW):
-        put(known.row, upper)
+    n, length = -(-len(ids) // block), min(len(ids), block)
+    padded = np.zeros((n, length), np.int32)
+    padded.reshape(-1)[: len(ids)] = ids
+    lengths = np.full(n, length)
+    lengths[-1] = len(ids) - (n - 1) * length
+    n_kinds = int(kinds(padded.max()[None])[0]) + 1
+    followers, likely = Followers(n), Likelihoods(n, n_kinds)
+    x, places, shares = np.ascontiguousarray(padded.T), np.empty((length, n), np.int32), []
+    for start, end in _stages(length):
+        shares.append(likely.shares())
+        for part in _parts(start, end):
+            expected = np.empty((part.stop - part.start, 2, n), np.int32)
+            for entries, came in zip(expected, x[part]):
+                entries[:] = followers.expected()
+                followers.learn(entries, came)
+            symbol = kinds(x[part]) + 2
+            symbol[expected[:, 1] >> 2 == x[part]] = 1
+            symbol[expected[:, 0] >> 2 == x[part]] = 0
+            places[part] = likely.row(expected) * (n_kinds + 2) + symbol
+        likely.learn(places[start:end])
+
+    # What is coded last is decoded first.
+    state, words, full = np.full(n, _LEAST), np.zeros((length, n), "<u4"), np.zeros((length, n), bool)
+    for (start, end), (size, first) in zip(reversed(_stages(length)), reversed(shares)):
+        for part in reversed(list(_parts(start, end))):
+            place = places[part].astype(np.int64)
+            symbol, share = likely.symbols.take(place, mode="clip").astype(np.int64), size.take(place, mode="clip").view(np.uint64)
+            width = _WIDTH.take(symbol, mode="clip")
+            limit, grown = share << np.uint64(63 - SCALE) - width, (np.uint64(1) << width + _SCALE) - share
+            inner = (x[part] - _FIRST.take(symbol, mode="clip")).view(np.uint64) & _INNER.take(symbol, mode="clip")
+            rest = (inner << _SCALE) + first.take(place, mode="clip").view(np.uint64)
+            for t in range(part.stop - part.start - 1, -1, -1):
+                m = n if part.start + t < lengths[-1] else n - 1
+                now = state[:m]
+                words[part.start + t, :m] = now
+                over = np.greater_equal(now, limit[t, :m], out=full[part.start + t, :m])
+                now >>= over * _WORD
+                times = now // share[t, :m]
+                now += rest[t, :m]
+                now += times * grown[t, :m]
+    codes = np.split(words.T[full.T], full.sum(axis=0).cumsum()[:-1])
     return [
-        (int(c), n_kinds, crc32(x[:c].astype("<u4").tobytes()), w[:k].tobytes()) for c, x, w, k in zip(lengths, padded, words, written)
+        (int(c), n_kinds, crc32(i[:c].astype("<u4").tobytes()), s.tobytes() + w.tobytes())
+        for c, i, s, w in zip(lengths, padded, state.astype("<u8"), codes)
     ]
 
 
+def _parts(start: int, end: int) -> Iterator[slice]:
+    return (slice(i, min(i + STEPS, end)) for i in range(start, end, STEPS))
+
+
 def decode_blocks(blocks: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     """The ids of blocks as :func:`encode_blocks` gives them, one after
     another.  Raises ValueError where a checksum doesn't fit."""
     if not blocks:
         return np.zeros(0, "<u4")
-    order = sorted(range(len(blocks)), key=lambda i: -blocks[i][0])
-    lengths = np.array([blocks[i][0] for i in order])
-    n, n_kinds = len(order), max(b[1] for b in blocks)
+    n, n_kinds = len(blocks), blocks[0][1]
     if any(b[1] != n_kinds for b in blocks):
         return np.concatenate([decode_blocks([b]) for b in blocks])
-    bits = _kind_bits(n_kinds)
-    words = np.zeros((n, max(len(b[3]) for b in blocks) // 4 + 1), np.uint64)
-    for row, i in enumerate(order):
-        code = np.frombuffer(blocks[i][3], "<u4")
-        words[row, : len(code)] = code
-    known, coder = Predictions(n, n_kinds), Coder(n)
-    value, read = words[:, 0] << _WORD | words[:, 1], np.full(n, 2)
-    out = np.zeros((n, int(lengths[0])), np.int64)
-
-    def take(rows: np.ndarray, _: np.ndarray) -> None:
-        value[rows] = value[rows] << _WORD | words[rows, np.minimum(read[rows], words.shape[1] - 1)]
-        read[rows] += 1
-
-    for t in range(int(lengths[0])):
-        m = int(np.searchsorted(-lengths, -t, "left"))
-        rows = known.row[:m]
-        expected, trust = known.next(m)
-        upto = trust.cumsum(axis=1)
-        unit = coder.range[:m] // upto[:, 2].astype(np.uint64)
-        target = ((value[:m] - coder.low[:m]) // unit).astype(np.int64)
-        event = np.minimum((target >= upto[:, 0]).astype(np.int64) + (target >= upto[:, 1]), 2)
-        take(*coder.narrow(rows, unit, upto[rows, event] - trust[rows, event], trust[rows, event]))
-        x = np.where(event == 0, expected[0], expected[1]).astype(np.int64)
-        new = np.flatnonzero(event == 2)
-        if len(new):
-            counts = known.of_kind[new]
-            upto = counts.cumsum(axis=1)
-            unit = coder.range[new] // (upto[:, -1] << bits).astype(np.uint64)
-            target = ((value[new] - coder.low[new]) // unit).astype(np.int64)
-            k = np.minimum((upto <= (target >> bits)[:, None]).sum(axis=1), n_kinds - 1)
-            size = counts[np.arange(len(new)), k]
-            start, w = upto[np.arange(len(new)), k] - size << bits, _WIDTH[k]
-            inner = np.clip((target - start) // (size << (bits - w)), 0, (1 << w) - 1)
-            take(*coder.narrow(new, unit, start + (inner * size << (bits - w)), size << (bits - w)))
-            x[new] = _FIRST[k] + inner
-            known.of_kind[new, k] += 1
-        known.learn(x, event)
-        out[:m, t] = x
-    ids = [np.zeros(0, "<u4")] * n
-    for row, i in enumerate(order):
-        ids[i] = out[row, : lengths[row]].astype("<u4")
-        if crc32(ids[i].tobytes()) != blocks[i][2]:
-            raise ValueError("a block of token ids is damaged")
+    length = max(b[0] for b in blocks)
+    words = np.frombuffer(b"".join(b[3] for b in blocks), "<u4")
+    read = np.cumsum([0] + [len(b[3]) // 4 for b in blocks[:-1]])
+    state = words.take(read, mode="clip") | words.take(read + 1, mode="clip").astype(np.uint64) << _WORD
+    read += 2
+    followers, likely = Followers(n), Likelihoods(n, n_kinds)
+    out, places = np.empty((length, n), np.int32), np.empty((length, n), np.int64)
+    # Shorter blocks go on past their end; what they give there is cut off.
+    for start, end in _stages(length):
+        size, first = likely.shares()
+        symbols, shares = np.repeat(likely.symbols, size), (size << 16 | first).view(np.uint64)
+        for x, place in zip(out[start:end], places[start:end]):
+            expected = followers.expected()
+            row, part = likely.row(expected), state & np.uint64((1 << SCALE) - 1)
+            symbol = symbols.take((row << SCALE) + part.view(np.int64), mode="clip").astype(np.int64)
+            np.add(row * (n_kinds + 2), symbol, out=place)
+            share = shares.take(place, mode="clip")
+            state >>= _SCALE
+            inner = state & _INNER.take(symbol, mode="clip")
+            state >>= _WIDTH.take(symbol, mode="clip")
+            state *= share >> np.uint64(16)
+            state += part
+            state -= share & np.uint64(0xFFFF)
+            short = state < _LEAST
+            np.copyto(state, state << _WORD | words.take(read, mode="clip"), where=short)
+            read += short
+            np.add(_FIRST.take(symbol, mode="clip"), inner.view(np.int64), out=x, casting="unsafe")
+            for order in (0, 1):
+                np.copyto(x, expected[order] >> 2, where=symbol == order)
+            followers.learn(expected, x)
+        likely.learn(places[start:end])
+    ids = [x[: b[0]].astype("<u4") for x, b in zip(np.ascontiguousarray(out.T), blocks)]
+    if any(crc32(x.tobytes()) != b[2] for x, b in zip(ids, blocks)):
+        raise ValueError("a block of token ids is damaged")
     return np.concatenate(ids)

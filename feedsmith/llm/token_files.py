@@ -21,8 +21,9 @@ from feedsmith.llm.packing import word_tokens
 from feedsmith.llm.textbytes import slices
 from feedsmith.llm.token_coding import BLOCK, decode_blocks, encode_blocks
 
-#: Tokens of a frame (one document at least), and those that are coded side by side.
-FRAME = 512 * BLOCK
+#: Tokens of a frame (one document at least), and about those that are coded side by
+#: side.  Many, since each step then does more; no power of two, which caches take badly.
+FRAME = 2000 * BLOCK
 FRAMES = (
     "part int, first long, n_tokens long, docs array<long>, lengths array<long>, "
     "blocks array<struct<length: int, kinds: int, checksum: long, code: binary>>"
@@ -34,6 +35,12 @@ _SCHEMA = pa.schema([
 ])
 
 
+def _spans(n_blocks: int) -> list[tuple[int, int]]:
+    """Equal parts of a frame's blocks, each of about as many as are coded side by side."""
+    n = max(round(n_blocks * BLOCK / FRAME), 1)
+    return [(n_blocks * i // n, n_blocks * (i + 1) // n) for i in range(n)]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end: int = 2, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of ``docs``, each document followed by the id
     ``end``, to ``path`` in ascending order of ``id_col``.
@@ -50,7 +57,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end: int
 
         def frame() -> pa.RecordBatch:
             joined = np.concatenate(ids)
-            blocks = [b for i in range(0, len(joined), FRAME) for b in encode_blocks(joined[i : i + FRAME])]
+            blocks = [b for i, j in _spans(-(-held // BLOCK)) for b in encode_blocks(joined[i * BLOCK : j * BLOCK])]
             values = (part, first, held, docs, [len(x) for x in ids], [dict(zip(("length", "kinds", "checksum", "code"), b)) for b in blocks])
             return pa.RecordBatch.from_pydict({f.name: [v] for f, v in zip(_SCHEMA, values)}, schema=_SCHEMA)
 
@@ -81,8 +88,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in range(batch.num_rows):
                 first, docs, lengths, blocks = (batch.column(i)[row].as_py() for i in range(4))
                 coded = [tuple(b.values()) for b in blocks]
-                step = FRAME // BLOCK
-                ids = np.concatenate([decode_blocks(coded[i : i + step]) for i in range(0, len(coded), step)])
+                ids = np.concatenate([decode_blocks(coded[i:j]) for i, j in _spans(len(coded))])
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
                     [

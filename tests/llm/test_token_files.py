@@ -1,7 +1,8 @@
 """Token files come back as they were written."""
 
 import os
-from zlib import crc32
+import time
+from zlib import compress, crc32
 
 import numpy as np
 import pytest
@@ -25,6 +26,27 @@ def test_repeated_ids_take_less_room_than_random_ones():
     assert size(rng.zipf(1.5, 8000) % 50_000) < len(random)
 
 
+def test_coding_takes_little_longer_than_deflating():
+    def seconds(work):
+        spent = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    ids = np.random.default_rng(1).zipf(1.3, 600 * token_coding.BLOCK) % 50_000
+    coding = seconds(lambda: token_coding.decode_blocks(token_coding.encode_blocks(ids)))
+    assert coding < 4 * seconds(lambda: compress(ids.astype("<u4").tobytes()))
+
+
+def test_blocks_of_any_lengths_are_read_together():
+    rng = np.random.default_rng(2)
+    parts = [rng.zipf(1.3, n) % 50_000 for n in (3000, 1, 2048, 700)]
+    blocks = [b for x in parts for b in token_coding.encode_blocks(np.append(x, 49_999))]
+    assert (token_coding.decode_blocks(blocks) == np.concatenate([np.append(x, 49_999) for x in parts])).all()
+
+
 def test_damaged_blocks_and_large_ids_are_refused():
     first, second = token_coding.encode_blocks(np.arange(3000) % 1000)
     with pytest.raises(ValueError, match="damaged"):
